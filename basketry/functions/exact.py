@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 MONEY = "decimal(28,6)"
 SCORE = "decimal(30,16)"
 
-_EPOCH = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+_EPOCH = _dt.datetime(1970, 1, 1)
 
 
 def epoch_seconds(ts: Column | str) -> Column:
@@ -30,7 +30,7 @@ def epoch_seconds(ts: Column | str) -> Column:
     saving change in the session time zone cannot shift it.
     """
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("SECOND", _EPOCH, ts.cast("timestamp_ntz"))
+    return F.timestamp_diff("SECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts.cast("timestamp_ntz"))
 
 
 def money(col: Column | str) -> Column:

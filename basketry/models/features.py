@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 
 from basketry import config
 from basketry.functions.exact import sum_exact
-from basketry.operators.lines import line_revenue
+from basketry.operators.lines import is_large, is_small, line_revenue
 
-_LARGE = F.col("size_class") == F.lit(config.ANCHOR_CLASS)
-_SMALL = F.col("size_class") == F.lit(config.ADDON_CLASS)
 
 
 def _nulls_last(*names: str) -> list[Column]:
@@ -30,7 +28,7 @@ def anchor_context(el: DataFrame) -> DataFrame:
     """One row per anchor receipt from its first anchor line by (ts, product_id), nulls last;
     exact ties go to the lowest (family, store_id, loyalty_id), nulls last."""
     key = F.struct(*_nulls_last("ts", "product_id", "family", "store_id", "loyalty_id"))
-    first = el.where(_LARGE).groupBy("receipt_id").agg(F.min(key).alias("_k"))
+    first = el.where(is_large()).groupBy("receipt_id").agg(F.min(key).alias("_k"))
     return first.select(
         "receipt_id",
         F.col("_k.store_id").alias("store_id"),
@@ -49,7 +47,7 @@ def basket_features(el: DataFrame) -> DataFrame:
     return el.groupBy("receipt_id").agg(
         sum_exact(line_revenue()).alias("basket_value"),
         F.sum("qty").cast("long").alias("item_count"),
-        F.count(F.when(_SMALL, 1)).alias("addon_count"),
+        F.count(F.when(is_small(), 1)).alias("addon_count"),
         F.count(F.when(fam == F.lit("DECOR"), 1)).alias("decor_count"),
         F.count(F.when(fam == F.lit("KITCHENWARE"), 1)).alias("kitchen_count"),
         F.count(F.when(fam == F.lit("LAMPS"), 1)).alias("lamp_count"),

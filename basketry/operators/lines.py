@@ -33,6 +33,16 @@ def is_addon() -> Column:
     return F.col("is_addon")
 
 
+def is_large() -> Column:
+    """Size class is exactly LARGE (null when the size class is null)."""
+    return F.col("size_class") == F.lit(config.ANCHOR_CLASS)
+
+
+def is_small() -> Column:
+    """Size class is exactly SMALL (null when the size class is null)."""
+    return F.col("size_class") == F.lit(config.ADDON_CLASS)
+
+
 def line_revenue() -> Column:
     """Exact revenue of a line at the current catalog price (null if qty is null)."""
     return money("price") * F.col("qty")

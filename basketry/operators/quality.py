@@ -30,7 +30,9 @@ def check_not_null(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("null_count")) for c in columns])
         ).alias("s")
     )
-    return stacked.select(F.lit(table).alias("table_name"), "s.column_name", F.col("s.null_count").cast("long"))
+    return stacked.select(
+        F.lit(table).alias("table_name"), "s.column_name", F.col("s.null_count").cast("long").alias("null_count")
+    )
 
 
 def check_unique(df: DataFrame, column: str) -> DataFrame:

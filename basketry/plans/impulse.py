@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry import config
+from basketry.operators.lines import is_large, is_small
 from basketry.functions.exact import round_ratio
 from basketry.functions.sizing import one_row
 
-_LARGE = F.col("size_class") == F.lit(config.ANCHOR_CLASS)
 
 
 def _is_impulse(families=config.IMPULSE_FAMILIES):
@@ -24,7 +24,7 @@ def _is_impulse(families=config.IMPULSE_FAMILIES):
 def impulse_attach(el: DataFrame, families=config.IMPULSE_FAMILIES) -> DataFrame:
     """Share of anchor receipts holding a line of each impulse family (no time window)."""
     per = el.groupBy("receipt_id").agg(
-        F.max(F.when(_LARGE, 1)).alias("_anchor"),
+        F.max(F.when(is_large(), 1)).alias("_anchor"),
         F.collect_set(F.when(_is_impulse(families), F.col("family"))).alias("_fams"),
     ).where(F.col("_anchor") == 1)
     total = per.agg(F.count(F.lit(1)).alias("total_anchor_receipts"))
@@ -45,10 +45,10 @@ def impulse_by_hour(el: DataFrame, families=config.IMPULSE_FAMILIES) -> DataFram
     The denominator counts anchor instants (distinct receipt and anchor time) per
     hour; a receipt with anchors in two hours counts in both.
     """
-    instants = el.where(_LARGE & F.col("ts").isNotNull()).select("receipt_id", "ts").distinct()
+    instants = el.where(is_large() & F.col("ts").isNotNull()).select("receipt_id", "ts").distinct()
     anchor_count = instants.groupBy(F.hour("ts").alias("hour_of_day")).agg(F.count(F.lit(1)).alias("anchor_count"))
     per = el.groupBy("receipt_id").agg(
-        F.collect_set(F.when(_LARGE & F.col("ts").isNotNull(), F.hour("ts"))).alias("_hours"),
+        F.collect_set(F.when(is_large() & F.col("ts").isNotNull(), F.hour("ts"))).alias("_hours"),
         F.collect_set(F.when(_is_impulse(families), F.col("family"))).alias("_fams"),
     )
     pairs = per.select(F.explode("_hours").alias("hour_of_day"), "_fams").select(
@@ -67,7 +67,7 @@ def impulse_by_hour(el: DataFrame, families=config.IMPULSE_FAMILIES) -> DataFram
 def impulse_per_basket(el: DataFrame, families=config.IMPULSE_FAMILIES) -> DataFrame:
     """Daily mean number of impulse lines per anchor receipt (lines dated by their own time)."""
     per = el.groupBy("date", "receipt_id").agg(
-        F.max(F.when(_LARGE, 1)).alias("_anchor"),
+        F.max(F.when(is_large(), 1)).alias("_anchor"),
         F.count(F.when(_is_impulse(families), 1)).alias("_impulse"),
     ).where(F.col("_anchor") == 1)
     # Impulse lines are matched to anchor baskets by date, which a null date never equals.

@@ -21,18 +21,18 @@ from pyspark.sql import functions as F
 from basketry import config
 from basketry.functions.exact import MONEY, epoch_seconds, mean_rounded, round_money_per_count, round_ratio
 from basketry.functions.sizing import one_row
-from basketry.operators.lines import restaurant_day
+from basketry.operators.lines import is_large, is_small, restaurant_day
 
-_LARGE = F.col("size_class") == F.lit(config.ANCHOR_CLASS)
-_CARDED = F.col("loyalty_id").isNotNull() & F.col("date").isNotNull()
+def _carded():
+    return F.col("loyalty_id").isNotNull() & F.col("date").isNotNull()
 
 
 def _anchor_days(baskets: DataFrame) -> DataFrame:
-    return baskets.where(_CARDED).select("date", "loyalty_id").distinct()
+    return baskets.where(_carded()).select("date", "loyalty_id").distinct()
 
 
 def _restaurant_days(rest: DataFrame) -> DataFrame:
-    return restaurant_day(rest).where(_CARDED).select("date", "loyalty_id").distinct()
+    return restaurant_day(rest).where(_carded()).select("date", "loyalty_id").distinct()
 
 
 def restaurant_conversion_kpi(baskets: DataFrame, rest: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def restaurant_conversion_kpi(baskets: DataFrame, rest: DataFrame) -> DataFrame:
 
 
 def _carded_orders(rest: DataFrame) -> DataFrame:
-    return restaurant_day(rest).where(_CARDED)
+    return restaurant_day(rest).where(_carded())
 
 
 def anchor_restaurant_revenue(baskets: DataFrame, rest: DataFrame, corrected: bool = False) -> DataFrame:
@@ -59,7 +59,7 @@ def anchor_restaurant_revenue(baskets: DataFrame, rest: DataFrame, corrected: bo
     As written (default) every restaurant row counts once per matching basket
     row; ``corrected=True`` counts each restaurant row once.
     """
-    basket_rows = baskets.where(_CARDED).groupBy("date", "loyalty_id").agg(F.count(F.lit(1)).alias("_nb"))
+    basket_rows = baskets.where(_carded()).groupBy("date", "loyalty_id").agg(F.count(F.lit(1)).alias("_nb"))
     orders = _carded_orders(rest)
     per_day = orders.groupBy("date", "loyalty_id").agg(
         F.sum(F.col("basket_value").cast(MONEY)).alias("_sum"),
@@ -94,11 +94,11 @@ def conversion_trend(conversion: DataFrame) -> DataFrame:
 
 def conversion_by_anchor_family(el: DataFrame, baskets: DataFrame, rest: DataFrame) -> DataFrame:
     """Restaurant conversion of carded anchor customer-days per anchor family."""
-    fams = el.where(_LARGE).select("receipt_id", F.col("family").alias("anchor_family")).distinct()
+    fams = el.where(is_large()).select("receipt_id", F.col("family").alias("anchor_family")).distinct()
     fam_days = baskets.join(fams, "receipt_id").select("anchor_family", "date", "loyalty_id").distinct()
     joined = fam_days.join(_restaurant_days(rest).withColumn("_hit", F.lit(1)), ["date", "loyalty_id"], "left")
     out = joined.groupBy("anchor_family").agg(
-        F.count(F.when(_CARDED, 1)).alias("anchor_customers"),
+        F.count(F.when(_carded(), 1)).alias("anchor_customers"),
         F.count("_hit").alias("restaurant_customers"),
     )
     return out.withColumn(
@@ -200,7 +200,7 @@ def checkout_to_restaurant_gap(lines: DataFrame, baskets: DataFrame, rest: DataF
     """
     ck = (
         checkouts(lines, baskets)
-        .where(_CARDED & F.col("checkout_time").isNotNull())
+        .where(_carded() & F.col("checkout_time").isNotNull())
         .groupBy("loyalty_id", "date", epoch_seconds("checkout_time").alias("t"))
         .agg(F.count(F.lit(1)).alias("w"))
     )
@@ -256,7 +256,7 @@ def checkout_to_restaurant_gap_corrected(lines: DataFrame, baskets: DataFrame, r
     """
     ck = (
         checkouts(lines, baskets)
-        .where(_CARDED & F.col("checkout_time").isNotNull())
+        .where(_carded() & F.col("checkout_time").isNotNull())
         .groupBy("loyalty_id", "date", epoch_seconds("checkout_time").alias("t"))
         .agg(F.min("checkout_time").alias("_first"))
     )

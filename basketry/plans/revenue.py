@@ -22,17 +22,15 @@ from basketry.functions.exact import (
     round_ratio,
 )
 from basketry.functions.sizing import one_row
-from basketry.operators.lines import line_revenue
+from basketry.operators.lines import is_large, is_small, line_revenue
 
-_LARGE = F.col("size_class") == F.lit(config.ANCHOR_CLASS)
-_SMALL = F.col("size_class") == F.lit(config.ADDON_CLASS)
 
 
 def _class_sums(el: DataFrame):
     rev = line_revenue()
     return (
-        F.sum(F.when(_LARGE, rev)).alias("_anchor"),
-        F.sum(F.when(_SMALL, rev)).alias("_addon"),
+        F.sum(F.when(is_large(), rev)).alias("_anchor"),
+        F.sum(F.when(is_small(), rev)).alias("_addon"),
     )
 
 
@@ -79,7 +77,7 @@ def margin_by_size_class(el: DataFrame) -> DataFrame:
 def basket_value_by_type(el: DataFrame) -> DataFrame:
     """Receipts with an anchor against receipts without: count, mean value, mean distinct products."""
     per = el.groupBy("receipt_id").agg(
-        F.max(F.when(_LARGE, 1).otherwise(0)).alias("_anchor"),
+        F.max(F.when(is_large(), 1).otherwise(0)).alias("_anchor"),
         F.sum(line_revenue()).cast(MONEY).alias("_value"),
         F.countDistinct("product_id").alias("_items"),
     )
