@@ -113,15 +113,14 @@ def addon_flags(context: DataFrame, el: DataFrame, loyalty: DataFrame, categorie
     )
 
 
-def category_long(flags: DataFrame, categories=config.ADDON_CATEGORIES) -> DataFrame:
-    """Unpivot the flags: ``receipt_id, anchor_family, category, _idx, flag``."""
+def category_long(flags: DataFrame, categories=config.ADDON_CATEGORIES, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Unpivot the flags: ``receipt_id, anchor_family, *extra, category, _idx, flag``."""
     cells = F.array(
         *[F.struct(F.lit(c).alias("category"), F.lit(i).alias("_idx"), F.col(flag_name(c)).alias("flag"))
           for i, c in enumerate(categories)]
     )
-    return flags.select("receipt_id", "anchor_family", F.explode(cells).alias("_c")).select(
-        "receipt_id", "anchor_family", "_c.category", "_c._idx", "_c.flag"
-    )
+    keep = ["receipt_id", "anchor_family", *extra]
+    return flags.select(*keep, F.explode(cells).alias("_c")).select(*keep, "_c.category", "_c._idx", "_c.flag")
 
 
 def category_prevalence(flags: DataFrame, categories=config.ADDON_CATEGORIES) -> DataFrame:
