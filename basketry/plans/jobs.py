@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.models import features as feat
+from basketry.models import reports as mreports
 from basketry.operators import gold, lines, quality
 from basketry.plans import crosssell, impulse, restaurant, revenue
 from basketry.sources.tables import Tables, load_tables
@@ -349,6 +350,16 @@ def addon_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.addon_recommendations(addon_flags(spark, data_dir))
 
 
+def recommendations_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top three add-on recommendations per anchor family, rates in percent."""
+    return mreports.recommendations_pct(addon_recommendations(spark, data_dir))
+
+
+def recommendations_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top three add-on recommendations per anchor family, rates as fractions."""
+    return mreports.recommendations_matrix(addon_recommendations(spark, data_dir))
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train or test side of every receipt of the training table."""
     return feat.train_test_split(propensity_dataset(spark, data_dir))
