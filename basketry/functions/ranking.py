@@ -12,7 +12,6 @@ executors are lost and stages rerun.
 from __future__ import annotations
 
 import tempfile
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,13 +37,31 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def prefix_sums(df: DataFrame, order: list[Column], values: dict[str, Column]) -> DataFrame:
+# Up to this many rows, one sorted window task is cheaper than the distributed
+# route (a sort of a few hundred thousand small rows takes well under a second).
+SINGLE_TASK_MAX_ROWS = 200_000
+
+
+def prefix_sums(df: DataFrame, order: list[Column], values: dict[str, Column],
+                single_task_max_rows: int = SINGLE_TASK_MAX_ROWS) -> DataFrame:
     """Add inclusive running sums of ``values`` along the total order ``order``.
 
     ``order`` must be a total order (add tie-breaking columns) for the sums to be
     deterministic. Returns ``df``'s columns plus one column per entry of
-    ``values``.
+    ``values``. The input is materialized once and counted: a frame of at most
+    ``single_task_max_rows`` rows (typically an aggregate, such as one row per
+    distinct score) is summed with one window; a larger one takes the
+    distributed route.
     """
+    cols = df.columns
+    staged = materialize(df)
+    if staged.count() <= single_task_max_rows:
+        w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return staged.select(*cols, *[F.sum(v).over(w).alias(k) for k, v in values.items()])
+    return _distributed_prefix_sums(staged, order, values)
+
+
+def _distributed_prefix_sums(df: DataFrame, order: list[Column], values: dict[str, Column]) -> DataFrame:
     cols = df.columns
     staged = df.select(*cols, *[v.alias(f"_v_{k}") for k, v in values.items()])
     ordered = materialize(staged.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
@@ -79,40 +96,3 @@ def ntile_of(rank: Column, n: Column, tiles: int) -> Column:
     return F.when(rank <= big, F.floor((rank - 1) / (q + 1)) + 1).otherwise(
         r + F.floor((rank - big - 1) / q) + 1
     ).cast("int")
-
-
-def exact_auc(scored: DataFrame, score: str, label: str) -> DataFrame:
-    """One-row frame ``auc``: exact area under the ROC curve, ties counted one half.
-
-    Scores are first reduced to one row per distinct value with positive and
-    negative counts; the number of negatives strictly below each score is a
-    distributed prefix sum over those distinct values.
-    """
-    by_score = scored.groupBy(F.col(score).alias("_s")).agg(
-        F.count(F.when(F.col(label) == 1, 1)).alias("_pos"),
-        F.count(F.when(F.col(label) == 0, 1)).alias("_neg"),
-    )
-    cum = prefix_sums(by_score, [F.col("_s").asc_nulls_first()], {"_neg_le": F.col("_neg")})
-    d = "decimal(38,0)"
-    return cum.agg(
-        F.sum(F.col("_pos").cast(d) * (F.col("_neg_le") * 2 - F.col("_neg")).cast(d)).alias("_num"),
-        F.sum("_pos").alias("_p"),
-        F.sum("_neg").alias("_n"),
-    ).select(
-        F.when(
-            (F.col("_p") > 0) & (F.col("_n") > 0),
-            F.col("_num").cast("double") / (F.col("_p").cast("double") * F.col("_n").cast("double") * 2.0),
-        ).alias("auc")
-    )
-
-
-def exact_quantile(df: DataFrame, value: str, q: float) -> DataFrame:
-    """One-row frame ``threshold``: the smallest value with at least q of the rows at or below it."""
-    by_value = df.where(F.col(value).isNotNull()).groupBy(F.col(value).alias("_x")).agg(F.count("*").alias("_c"))
-    cum = prefix_sums(by_value, [F.col("_x").asc()], {"_le": F.col("_c")})
-    total = by_value.agg(F.sum("_c").alias("_total"))
-    frac = F.lit(Decimal(str(q))).cast("decimal(20,10)")
-    hits = cum.crossJoin(F.broadcast(total)).where(
-        F.col("_le").cast("decimal(38,10)") >= frac * F.col("_total").cast("decimal(38,10)")
-    )
-    return hits.agg(F.min("_x").alias("threshold"))

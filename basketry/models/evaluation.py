@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry import config
-from basketry.functions.ranking import prefix_sums
+from basketry.functions.ranking import materialize, prefix_sums
 
 
 def _label(label: str) -> Column:
@@ -182,19 +182,54 @@ def category_performance(long: DataFrame, cut: float = config.PREDICTION_CUT, q:
     the score exceeds ``cut``); baseline_rate, the mean label over all rows; and
     lift, the label rate of test rows scoring at or above the exact ``q``
     quantile of the test scores over the baseline (1.0 when the baseline is 0).
+
+    The rows are reduced once to one row per (category, split, distinct score)
+    with positive and negative counts; a single prefix-sum pass over its test
+    part gives the AUC, the quantile and the top-segment rate.
     """
-    test = long.where(F.col("split") == "test")
-    by = ["category"]
-    auc = roc_auc(test, "score", "label", by=by)
-    metrics = classification_metrics(confusion_matrix(test, "score", "label", cut, by=by), by=by)
-    base = long.groupBy("category").agg(F.avg(F.col("label").cast("double")).alias("baseline_rate"))
-    thr = exact_threshold(test, "score", q, by=by)
-    top = test.join(thr, "category").where(F.col("score") >= F.col("threshold")).groupBy("category").agg(
-        F.avg(F.col("label").cast("double")).alias("_top_rate")
+    y = F.col("label")
+    counts = materialize(
+        long.groupBy("category", "split", F.col("score").alias("_s")).agg(
+            F.count(F.when(y == 1, 1)).alias("_pos"), F.count(F.when(y == 0, 1)).alias("_neg"),
+            F.count(y).alias("_labelled"),
+        )
     )
-    out = base.join(auc, "category", "left").join(metrics, "category", "left").join(top, "category", "left")
-    top_rate = F.coalesce(F.col("_top_rate"), F.col("baseline_rate"))
+    base = counts.groupBy("category").agg((F.sum("_pos") / F.sum("_labelled")).alias("baseline_rate"))
+    per = counts.where(F.col("split") == "test").select("category", "_s", "_pos", "_neg")
+    order = [F.col("category").asc(), F.col("_s").asc_nulls_first()]
+    cum = prefix_sums(per, order, {"_neg_le": F.col("_neg"), "_all_le": F.col("_pos") + F.col("_neg")})
+    starts = cum.groupBy("category").agg(
+        F.min(F.col("_neg_le") - F.col("_neg")).alias("_neg0"),
+        F.min(F.col("_all_le") - F.col("_pos") - F.col("_neg")).alias("_all0"),
+        F.sum(F.col("_pos") + F.col("_neg")).alias("_total"),
+    )
+    cum = cum.join(starts, "category")
+    d = "decimal(38,0)"
+    frac = F.lit(Decimal(str(q))).cast("decimal(20,10)")
+    reached = (F.col("_all_le") - F.col("_all0")).cast("decimal(38,10)") >= frac * F.col("_total").cast("decimal(38,10)")
+    thr = cum.where(reached).groupBy("category").agg(F.min("_s").alias("_thr"))
+    cum = cum.join(thr, "category", "left")
+    pred = F.col("_s") > F.lit(cut)
+    below_twice = (F.col("_neg_le") - F.col("_neg0")) * 2 - F.col("_neg")
+    stats = cum.groupBy("category").agg(
+        F.sum(F.col("_pos").cast(d) * below_twice.cast(d)).alias("_num"),
+        F.sum("_pos").alias("_p"),
+        F.sum("_neg").alias("_n"),
+        F.sum(F.when(pred, F.col("_pos")).otherwise(0)).alias("tp"),
+        F.sum(F.when(~pred, F.col("_neg")).otherwise(0)).alias("tn"),
+        F.sum(F.when(pred, F.col("_neg")).otherwise(0)).alias("fp"),
+        F.sum(F.when(~pred, F.col("_pos")).otherwise(0)).alias("fn"),
+        F.sum(F.when(F.col("_s") >= F.col("_thr"), F.col("_pos"))).alias("_top_pos"),
+        F.sum(F.when(F.col("_s") >= F.col("_thr"), F.col("_pos") + F.col("_neg"))).alias("_top_all"),
+    )
+    auc = F.when(
+        (F.col("_p") > 0) & (F.col("_n") > 0),
+        F.col("_num").cast("double") / (F.col("_p").cast("double") * F.col("_n").cast("double") * 2.0),
+    )
+    out = base.join(stats, "category", "left")
+    top_rate = F.coalesce(F.col("_top_pos") / F.col("_top_all"), F.col("baseline_rate"))
     lift = F.when(F.col("baseline_rate") == 0, F.lit(1.0)).otherwise(top_rate / F.col("baseline_rate"))
     return out.select(
-        "category", "auc", "accuracy", "precision", "recall", "f1", "baseline_rate", lift.alias("lift")
+        "category", auc.alias("auc"), *weighted_metrics(F.col("tp"), F.col("tn"), F.col("fp"), F.col("fn")),
+        "baseline_rate", lift.alias("lift"),
     ).orderBy(F.col("auc").desc_nulls_last())

@@ -51,7 +51,7 @@ def basket_features(el: DataFrame) -> DataFrame:
         F.count(F.when(fam == F.lit("DECOR"), 1)).alias("decor_count"),
         F.count(F.when(fam == F.lit("KITCHENWARE"), 1)).alias("kitchen_count"),
         F.count(F.when(fam == F.lit("LAMPS"), 1)).alias("lamp_count"),
-        F.countDistinct("family").alias("family_diversity"),
+        F.size(F.collect_set("family")).cast("long").alias("family_diversity"),
     )
 
 

@@ -119,8 +119,11 @@ def addon_lift(el: DataFrame, baskets: DataFrame | None = None) -> DataFrame:
 def addon_lift_receipt_baseline(el: DataFrame, baskets: DataFrame | None = None) -> DataFrame:
     """Lift with a receipt-share baseline (1.0 means independence)."""
     _, addon_sets, co = _pair_counts(el)
-    product_receipts = addon_sets.groupBy("product_id").agg(F.countDistinct("receipt_id").alias("_prod_receipts"))
-    all_receipts = el.agg(F.countDistinct("receipt_id").alias("_all_receipts"))
+    product_receipts = (
+        addon_sets.select("product_id", "receipt_id").distinct()
+        .groupBy("product_id").agg(F.count(F.lit(1)).alias("_prod_receipts"))
+    )
+    all_receipts = el.select("receipt_id").distinct().agg(F.count(F.lit(1)).alias("_all_receipts"))
     out = co.join(product_receipts, "product_id").crossJoin(one_row(all_receipts))
     pga = ratio(F.col("addon_receipts"), F.col("anchor_receipts"))
     p_addon = ratio(F.col("_prod_receipts"), F.col("_all_receipts"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry import config
-from basketry.functions.exact import epoch_seconds, money, sum_exact
+from basketry.functions.exact import MONEY, epoch_seconds, money, sum_exact
 from basketry.functions.sizing import bounded_broadcast
 
 LINE_COLUMNS = ("receipt_id", "store_id", "ts", "loyalty_id", "product_id", "qty")
@@ -168,13 +168,18 @@ def restaurant_day(rest: DataFrame) -> DataFrame:
 
 def customer_day_restaurant_rollup(rest: DataFrame) -> DataFrame:
     """Orders, distinct orders, spend and first order time per (loyalty_id, date)."""
-    return (
+    per_order = (
         rest.withColumn("date", F.col("ts").cast("date"))
-        .groupBy("loyalty_id", "date")
+        .groupBy("loyalty_id", "date", "order_id")
         .agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.countDistinct("order_id").alias("distinct_orders"),
-            sum_exact(F.col("basket_value")).alias("value"),
-            F.min("ts").alias("first_order_ts"),
+            F.count(F.lit(1)).alias("_rows"),
+            F.sum(F.col("basket_value").cast(MONEY)).alias("_value"),
+            F.min("ts").alias("_first"),
         )
     )
+    return per_order.groupBy("loyalty_id", "date").agg(
+        F.sum("_rows").cast("long").alias("orders"),
+        F.count("order_id").alias("distinct_orders"),
+        F.sum("_value").cast("double").alias("value"),
+        F.min("_first").alias("first_order_ts"),
+    )

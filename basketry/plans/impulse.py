@@ -82,9 +82,11 @@ def impulse_per_basket(el: DataFrame, families=config.IMPULSE_FAMILIES) -> DataF
 
 def top_impulse_items(el: DataFrame, families=config.IMPULSE_FAMILIES, k: int = config.TOP_IMPULSE_K) -> DataFrame:
     """The ``k`` best-selling impulse products by units over all receipts."""
-    groups = el.where(_is_impulse(families)).groupBy("family", "product_id", "sku", "price").agg(
-        F.sum("qty").cast("long").alias("total_qty_sold"),
-        F.countDistinct("receipt_id").alias("times_purchased"),
+    keys = ["family", "product_id", "sku", "price"]
+    per = el.where(_is_impulse(families)).groupBy(*keys, "receipt_id").agg(F.sum("qty").alias("_q"))
+    groups = per.groupBy(*keys).agg(
+        F.sum("_q").cast("long").alias("total_qty_sold"),
+        F.count(F.lit(1)).alias("times_purchased"),
     )
     return groups.orderBy(
         F.col("total_qty_sold").desc_nulls_last(),

@@ -36,7 +36,10 @@ def _class_sums(el: DataFrame):
 
 def revenue_kpis(el: DataFrame, rest: DataFrame) -> DataFrame:
     """One row: anchor, add-on and restaurant revenue, add-on share and average basket value."""
-    shop = el.agg(*_class_sums(el), F.countDistinct("receipt_id").alias("_receipts"))
+    per_receipt = el.groupBy("receipt_id").agg(*_class_sums(el))
+    shop = per_receipt.agg(
+        F.sum("_anchor").alias("_anchor"), F.sum("_addon").alias("_addon"), F.count(F.lit(1)).alias("_receipts")
+    )
     food = rest.agg(F.sum(F.col("basket_value").cast(MONEY)).alias("_rest"))
     both = shop.crossJoin(one_row(food))
     total = F.col("_anchor") + F.col("_addon") + F.col("_rest")
@@ -79,7 +82,8 @@ def basket_value_by_type(el: DataFrame) -> DataFrame:
     per = el.groupBy("receipt_id").agg(
         F.max(F.when(is_large(), 1).otherwise(0)).alias("_anchor"),
         F.sum(line_revenue()).cast(MONEY).alias("_value"),
-        F.countDistinct("product_id").alias("_items"),
+        # Distinct products of one receipt: bounded by the catalog, so a set is safe.
+        F.size(F.collect_set("product_id")).alias("_items"),
     )
     typed = per.withColumn(
         "basket_type", F.when(F.col("_anchor") == 1, F.lit("Anchor")).otherwise(F.lit("Non-Anchor"))
@@ -92,9 +96,11 @@ def basket_value_by_type(el: DataFrame) -> DataFrame:
 
 
 def _daily_side(el: DataFrame) -> DataFrame:
-    return el.where(F.col("date").isNotNull()).groupBy("date").agg(
-        F.countDistinct("receipt_id").alias("total_receipts"),
-        F.sum(line_revenue()).cast(MONEY).alias("_total_revenue"),
+    per = el.where(F.col("date").isNotNull()).groupBy("date", "receipt_id").agg(
+        F.sum(line_revenue()).alias("_r")
+    )
+    return per.groupBy("date").agg(
+        F.count(F.lit(1)).alias("total_receipts"), F.sum("_r").cast(MONEY).alias("_total_revenue")
     )
 
 
@@ -104,9 +110,12 @@ def _anchor_side(el: DataFrame, baskets: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_lines"), F.sum(line_revenue()).cast(MONEY).alias("_rev")
     )
     joined = baskets.where(F.col("date").isNotNull()).select("receipt_id", "date").join(per_receipt, "receipt_id")
-    return joined.groupBy("date").agg(
+    per = joined.groupBy("date", "receipt_id").agg(
+        F.sum("_lines").alias("_lines"), F.sum("_rev").alias("_rev")
+    )
+    return per.groupBy("date").agg(
         F.sum("_lines").cast("long").alias("_joined_rows"),
-        F.countDistinct("receipt_id").alias("_distinct_receipts"),
+        F.count(F.lit(1)).alias("_distinct_receipts"),
         F.sum("_rev").cast(MONEY).alias("_anchor_revenue"),
     )
 
@@ -130,8 +139,11 @@ def revenue_per_receipt(el: DataFrame, baskets: DataFrame, corrected: bool = Fal
 
 def daily_kpi_board(el: DataFrame, baskets: DataFrame, conversion: DataFrame) -> DataFrame:
     """One row per line date: receipts, class revenue, attach counts and restaurant conversion."""
-    days = el.where(F.col("date").isNotNull()).groupBy("date").agg(
-        F.countDistinct("receipt_id").alias("total_receipts"), *_class_sums(el)
+    per = el.where(F.col("date").isNotNull()).groupBy("date", "receipt_id").agg(*_class_sums(el))
+    days = per.groupBy("date").agg(
+        F.count(F.lit(1)).alias("total_receipts"),
+        F.sum("_anchor").alias("_anchor"),
+        F.sum("_addon").alias("_addon"),
     )
     flags = baskets.where(F.col("date").isNotNull()).groupBy("date", "receipt_id").agg(F.max("attached").alias("_att"))
     attach = flags.groupBy("date").agg(
@@ -157,7 +169,7 @@ def daily_kpi_board(el: DataFrame, baskets: DataFrame, conversion: DataFrame) ->
 
 def basket_diversity(el: DataFrame) -> DataFrame:
     """Receipts by number of distinct product families (receipts with none excluded)."""
-    per = el.groupBy("receipt_id").agg(F.countDistinct("family").alias("family_count"))
+    per = el.groupBy("receipt_id").agg(F.size(F.collect_set("family")).alias("family_count"))
     counted = per.where(F.col("family_count") > 0).groupBy("family_count").agg(
         F.count(F.lit(1)).alias("num_baskets")
     )
