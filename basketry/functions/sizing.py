@@ -15,20 +15,23 @@ from pyspark.sql import functions as F
 # A product catalog or a one-row total fits easily; a customer table does not.
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
-_counts: dict[tuple[int, int], int] = {}
+_counts: dict[tuple, int] = {}
 
 
-def row_count(df: DataFrame) -> int:
-    """Row count of ``df``, remembered per session and plan."""
-    key = (id(df.sparkSession), df.semanticHash())
-    if key not in _counts:
-        _counts[key] = df.count()
-    return _counts[key]
+def row_count(df: DataFrame, key: str | None = None) -> int:
+    """Row count of ``df``; with a ``key`` (such as the table's path) it is remembered
+    for the session, so a dimension is counted once however many jobs use it."""
+    if key is None:
+        return df.count()
+    memo = (id(df.sparkSession), key)
+    if memo not in _counts:
+        _counts[memo] = df.count()
+    return _counts[memo]
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS, key: str | None = None) -> DataFrame:
     """``df`` with a broadcast hint if it holds at most ``max_rows`` rows."""
-    return F.broadcast(df) if row_count(df) <= max_rows else df
+    return F.broadcast(df) if row_count(df, key) <= max_rows else df
 
 
 def one_row(df: DataFrame) -> DataFrame:

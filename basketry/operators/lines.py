@@ -53,14 +53,15 @@ def dim_products(products: DataFrame) -> DataFrame:
     return products.select(*PRODUCT_COLUMNS)
 
 
-def enriched_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
+def enriched_lines(lines: DataFrame, products: DataFrame, products_key: str | None = None) -> DataFrame:
     """Lines joined to every catalog row of their product, with date and class flags.
 
     Lines with a null or unknown product drop out; a relisted product (two rows)
     doubles its lines. ``is_anchor``/``is_addon`` compare the size class text
-    exactly and are null when it is null.
+    exactly and are null when it is null. ``products_key`` (e.g. the catalog's
+    path) lets the catalog's size check be remembered across jobs.
     """
-    prod = bounded_broadcast(dim_products(products))
+    prod = bounded_broadcast(dim_products(products), key=products_key)
     joined = lines.select(*LINE_COLUMNS).join(prod, "product_id")
     return joined.select(
         *LINE_COLUMNS,

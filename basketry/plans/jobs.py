@@ -30,7 +30,7 @@ class Basket:
 
 def basket(spark: SparkSession, data_dir: str) -> Basket:
     t = load_tables(spark, data_dir)
-    el = lines.enriched_lines(t.lines, t.products)
+    el = lines.enriched_lines(t.lines, t.products, products_key=t.path("products"))
     return Basket(t, el, lines.anchor_baskets(el))
 
 

@@ -10,7 +10,6 @@ the Parquet scan.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,22 +46,54 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(folder, name)), schemas.INPUTS[name])
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The five inputs of the basket model."""
+    """The five inputs of the basket model, read on first use.
 
-    lines: DataFrame
-    products: DataFrame
-    loyalty: DataFrame
-    restaurant: DataFrame
-    campaigns: DataFrame
+    Only the tables a job touches are opened, so a report over the restaurant
+    orders never lists or reads the receipt lines.
+    """
+
+    NAMES = {
+        "lines": "receipt_lines",
+        "products": "products",
+        "loyalty": "loyalty_members",
+        "restaurant": "restaurant_orders",
+        "campaigns": "campaigns",
+    }
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self._frames: dict[str, DataFrame] = {}
+
+    def path(self, attr: str) -> str:
+        return table_path(self.folder, self.NAMES[attr])
+
+    def _get(self, attr: str) -> DataFrame:
+        if attr not in self._frames:
+            self._frames[attr] = read_input(self.spark, self.folder, self.NAMES[attr])
+        return self._frames[attr]
+
+    @property
+    def lines(self) -> DataFrame:
+        return self._get("lines")
+
+    @property
+    def products(self) -> DataFrame:
+        return self._get("products")
+
+    @property
+    def loyalty(self) -> DataFrame:
+        return self._get("loyalty")
+
+    @property
+    def restaurant(self) -> DataFrame:
+        return self._get("restaurant")
+
+    @property
+    def campaigns(self) -> DataFrame:
+        return self._get("campaigns")
 
 
 def load_tables(spark: SparkSession, folder: str) -> Tables:
-    return Tables(
-        lines=read_input(spark, folder, "receipt_lines"),
-        products=read_input(spark, folder, "products"),
-        loyalty=read_input(spark, folder, "loyalty_members"),
-        restaurant=read_input(spark, folder, "restaurant_orders"),
-        campaigns=read_input(spark, folder, "campaigns"),
-    )
+    return Tables(spark, folder)
