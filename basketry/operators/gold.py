@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from basketry.functions.exact import ratio
 from basketry.functions.sizing import one_row
-from basketry.operators.lines import is_addon, is_anchor, restaurant_day
+from basketry.operators.lines import anchor_groups, is_addon, restaurant_day
 
 
 def anchor_family_pairs(el: DataFrame) -> DataFrame:
     """Distinct ``receipt_id, anchor_family`` over anchor lines (a null family is a value)."""
-    return el.where(is_anchor()).select("receipt_id", F.col("family").alias("anchor_family")).distinct()
+    return anchor_groups(el).select("receipt_id", F.col("family").alias("anchor_family")).distinct()
 
 
 def attach_metrics(el: DataFrame, baskets: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def attach_metrics(el: DataFrame, baskets: DataFrame) -> DataFrame:
 def fct_attach_rate(el: DataFrame, baskets: DataFrame) -> DataFrame:
     """Attach rate per anchor family and day, dated by each anchor line's own time."""
     flags = baskets.groupBy("receipt_id").agg(F.max("attached").alias("attached"))
-    anchors = el.where(is_anchor()).select("receipt_id", F.col("family").alias("anchor_family"), "date").distinct()
+    anchors = anchor_groups(el).select("receipt_id", F.col("family").alias("anchor_family"), "date").distinct()
     out = (
         anchors.join(flags, "receipt_id")
         .groupBy("anchor_family", "date")

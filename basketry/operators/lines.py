@@ -76,6 +76,15 @@ def enriched_lines(lines: DataFrame, products: DataFrame, products_key: str | No
     )
 
 
+def anchor_groups(el: DataFrame) -> DataFrame:
+    """Anchor lines reduced to ``receipt_id, store_id, date, loyalty_id, family, _first_ts``
+    (map-side combined); receipt-level anchor facts are projections of it, which
+    the optimizer turns into the minimal aggregate each needs."""
+    return el.where(is_anchor()).groupBy("receipt_id", "store_id", "date", "loyalty_id", "family").agg(
+        F.min("ts").alias("_first_ts")
+    )
+
+
 def anchor_times(el: DataFrame) -> DataFrame:
     """``receipt_id, anchor_ts`` for receipts with an anchor line; anchor_ts is the
     earliest non-null anchor time (null when all are null)."""
@@ -107,11 +116,28 @@ def addons_in_window(el: DataFrame, minutes: int = config.ATTACH_WINDOW_MINUTES)
     )
 
 
+def _attached_receipts(el: DataFrame, anchors: DataFrame, minutes: int) -> DataFrame:
+    """``receipt_id, _hit`` for receipts with an add-on line inside the window.
+
+    Only (receipt, second) of add-on lines reach the join with the one-row-per-
+    receipt anchor times; the hits are then reduced per receipt.
+    """
+    addon_secs = el.where(is_addon() & F.col("ts").isNotNull()).select(
+        "receipt_id", epoch_seconds("ts").alias("_sec")
+    )
+    timed = anchors.where(F.col("anchor_ts").isNotNull()).select(
+        "receipt_id", epoch_seconds("anchor_ts").alias("_anchor_sec")
+    )
+    hits = addon_secs.join(timed, "receipt_id").where(
+        (F.col("_sec") - F.col("_anchor_sec")).between(0, minutes * 60)
+    )
+    return hits.groupBy("receipt_id").agg(F.lit(1).alias("_hit"))
+
+
 def receipt_attach(el: DataFrame, minutes: int = config.ATTACH_WINDOW_MINUTES) -> DataFrame:
     """``receipt_id, anchor_ts, attached`` for every receipt with an anchor line."""
     anchors = anchor_times(el)
-    hits = _window_hits(el, anchors, minutes).groupBy("receipt_id").agg(F.lit(1).alias("_hit"))
-    return anchors.join(hits, "receipt_id", "left").select(
+    return anchors.join(_attached_receipts(el, anchors, minutes), "receipt_id", "left").select(
         "receipt_id", "anchor_ts", F.coalesce("_hit", F.lit(0)).cast("int").alias("attached")
     )
 
@@ -146,7 +172,7 @@ def receipt_rollup(el: DataFrame, minutes: int = config.ATTACH_WINDOW_MINUTES) -
         F.count(F.lit(1)).alias("line_count"),
     )
     anchors = per.where(F.col("_has_anchor") == 1).select("receipt_id", "anchor_ts")
-    hits = _window_hits(el, anchors, minutes).groupBy("receipt_id").agg(F.lit(1).alias("_hit"))
+    hits = _attached_receipts(el, anchors, minutes)
     return per.join(hits, "receipt_id", "left").select(
         "receipt_id",
         "first_ts",

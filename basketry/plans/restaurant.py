@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from basketry import config
 from basketry.functions.exact import MONEY, epoch_seconds, mean_rounded, round_money_per_count, round_ratio
 from basketry.functions.sizing import one_row
-from basketry.operators.lines import is_large, is_small, restaurant_day
+from basketry.operators.lines import anchor_groups, restaurant_day
 
 def _carded():
     return F.col("loyalty_id").isNotNull() & F.col("date").isNotNull()
@@ -94,7 +94,7 @@ def conversion_trend(conversion: DataFrame) -> DataFrame:
 
 def conversion_by_anchor_family(el: DataFrame, baskets: DataFrame, rest: DataFrame) -> DataFrame:
     """Restaurant conversion of carded anchor customer-days per anchor family."""
-    fams = el.where(is_large()).select("receipt_id", F.col("family").alias("anchor_family")).distinct()
+    fams = anchor_groups(el).select("receipt_id", F.col("family").alias("anchor_family")).distinct()
     fam_days = baskets.join(fams, "receipt_id").select("anchor_family", "date", "loyalty_id").distinct()
     joined = fam_days.join(_restaurant_days(rest).withColumn("_hit", F.lit(1)), ["date", "loyalty_id"], "left")
     out = joined.groupBy("anchor_family").agg(
