@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,9 +33,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint of ``df`` (survives executor loss, cuts lineage)."""
+    """Reliable checkpoint of ``df`` (survives executor loss, cuts lineage).
+
+    The frame is persisted first: writing a reliable checkpoint otherwise
+    computes the whole lineage a second time.
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 # Up to this many rows, one sorted window task is cheaper than the distributed

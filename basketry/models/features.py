@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry import config
-from basketry.functions.exact import sum_exact
 from basketry.operators.lines import is_large, is_small, line_revenue
 
 
@@ -44,14 +43,22 @@ def anchor_context(el: DataFrame) -> DataFrame:
 def basket_features(el: DataFrame) -> DataFrame:
     """Per receipt: value, units, add-on lines, impulse-family lines and family diversity."""
     fam = F.col("family")
-    return el.groupBy("receipt_id").agg(
-        sum_exact(line_revenue()).alias("basket_value"),
-        F.sum("qty").cast("long").alias("item_count"),
-        F.count(F.when(is_small(), 1)).alias("addon_count"),
-        F.count(F.when(fam == F.lit("DECOR"), 1)).alias("decor_count"),
-        F.count(F.when(fam == F.lit("KITCHENWARE"), 1)).alias("kitchen_count"),
-        F.count(F.when(fam == F.lit("LAMPS"), 1)).alias("lamp_count"),
-        F.size(F.collect_set("family")).cast("long").alias("family_diversity"),
+    # Two hash aggregations (receipt x family, then receipt) count distinct
+    # families without expanding rows or keeping per-receipt sets.
+    per_family = el.groupBy("receipt_id", "family").agg(
+        F.sum(line_revenue()).alias("_value"),
+        F.sum("qty").alias("_units"),
+        F.count(F.when(is_small(), 1)).alias("_addons"),
+        F.count(F.lit(1)).alias("_lines"),
+    )
+    return per_family.groupBy("receipt_id").agg(
+        F.sum("_value").cast("double").alias("basket_value"),
+        F.sum("_units").cast("long").alias("item_count"),
+        F.sum("_addons").cast("long").alias("addon_count"),
+        F.sum(F.when(fam == F.lit("DECOR"), F.col("_lines")).otherwise(0)).cast("long").alias("decor_count"),
+        F.sum(F.when(fam == F.lit("KITCHENWARE"), F.col("_lines")).otherwise(0)).cast("long").alias("kitchen_count"),
+        F.sum(F.when(fam == F.lit("LAMPS"), F.col("_lines")).otherwise(0)).cast("long").alias("lamp_count"),
+        F.count("family").alias("family_diversity"),
     )
 
 

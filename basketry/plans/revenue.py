@@ -79,11 +79,15 @@ def margin_by_size_class(el: DataFrame) -> DataFrame:
 
 def basket_value_by_type(el: DataFrame) -> DataFrame:
     """Receipts with an anchor against receipts without: count, mean value, mean distinct products."""
-    per = el.groupBy("receipt_id").agg(
+    # Receipt x product first, then receipt: distinct products by two hash aggregations.
+    per_product = el.groupBy("receipt_id", "product_id").agg(
         F.max(F.when(is_large(), 1).otherwise(0)).alias("_anchor"),
-        F.sum(line_revenue()).cast(MONEY).alias("_value"),
-        # Distinct products of one receipt: bounded by the catalog, so a set is safe.
-        F.size(F.collect_set("product_id")).alias("_items"),
+        F.sum(line_revenue()).alias("_value"),
+    )
+    per = per_product.groupBy("receipt_id").agg(
+        F.max("_anchor").alias("_anchor"),
+        F.sum("_value").cast(MONEY).alias("_value"),
+        F.count(F.lit(1)).alias("_items"),
     )
     typed = per.withColumn(
         "basket_type", F.when(F.col("_anchor") == 1, F.lit("Anchor")).otherwise(F.lit("Non-Anchor"))
@@ -169,7 +173,7 @@ def daily_kpi_board(el: DataFrame, baskets: DataFrame, conversion: DataFrame) ->
 
 def basket_diversity(el: DataFrame) -> DataFrame:
     """Receipts by number of distinct product families (receipts with none excluded)."""
-    per = el.groupBy("receipt_id").agg(F.size(F.collect_set("family")).alias("family_count"))
+    per = el.select("receipt_id", "family").distinct().groupBy("receipt_id").agg(F.count("family").alias("family_count"))
     counted = per.where(F.col("family_count") > 0).groupBy("family_count").agg(
         F.count(F.lit(1)).alias("num_baskets")
     )
