@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A product catalog or a one-row total fits easily; a customer table does not.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+# A product catalog (six narrow columns, tens of MB at this many rows) or a
+# one-row total fits every executor; a customer or receipt table does not.
+DEFAULT_MAX_BROADCAST_ROWS = 500_000
 
 _counts: dict[tuple, int] = {}
 
