@@ -212,35 +212,32 @@ def checkout_to_restaurant_gap(lines: DataFrame, baskets: DataFrame, rest: DataF
     )
     # Only customer-days with a checkout can form pairs.
     orders = orders.join(ck.select("loyalty_id", "date").distinct(), ["loyalty_id", "date"], "left_semi")
-    edges = _bucket_edges()
-    # Probe points: cum(o - lo) for each edge plus cum(o - hi - 1); bucket b uses probes (b, b+1).
-    offsets = sorted({-lo for _, lo, _ in edges} | {-(hi + 1) for _, _, hi in edges if hi is not None})
+    # Each probe offset k reads cum(o + k); it is the upper edge (+) of one bucket
+    # and the lower edge (-) of the next. A probe a day ahead reads the day's total.
+    day_ahead = 2 * 86400
+    signs: list[tuple[int, str, int]] = [(day_ahead, config.GAP_BEFORE, 1)]
+    upper_of_previous = config.GAP_BEFORE
+    for label, lo, hi in _bucket_edges():
+        signs.append((-lo, upper_of_previous, -1))
+        signs.append((-lo, label, 1))
+        upper_of_previous = label
+    edges =orders.sparkSession.createDataFrame(signs, "k int, time_bucket string, sign int")
+    offsets = sorted({k for k, _, _ in signs})
     probes = orders.select(
-        "loyalty_id", "date", "o", "n", F.explode(F.array(*[F.lit(x) for x in offsets])).alias("k")
-    ).select("loyalty_id", "date", "o", "n", "k", (F.col("o") + F.col("k")).alias("t"), F.lit(0).cast("long").alias("w"), F.lit(1).alias("_probe"))
+        "loyalty_id", "date", "n", F.explode(F.array(*[F.lit(x) for x in offsets])).alias("k"), "o"
+    ).select(
+        "loyalty_id", "date", "n", "k", (F.col("o") + F.col("k")).alias("t"),
+        F.lit(0).cast("long").alias("w"), F.lit(1).alias("_probe"),
+    )
     events = ck.select(
-        "loyalty_id", "date", F.lit(None).cast("long").alias("o"), F.lit(None).cast("long").alias("n"),
-        F.lit(None).cast("int").alias("k"), "t", "w", F.lit(0).alias("_probe"),
+        "loyalty_id", "date", F.lit(None).cast("long").alias("n"), F.lit(None).cast("int").alias("k"),
+        "t", "w", F.lit(0).alias("_probe"),
     ).unionByName(probes)
+    # Checkouts sort before probes of the same second: cum(x) counts checkouts at or before x.
     w = Window.partitionBy("loyalty_id", "date").orderBy("t", "_probe").rowsBetween(Window.unboundedPreceding, 0)
     cum = events.withColumn("cum", F.sum("w").over(w)).where(F.col("_probe") == 1)
-    day_total = ck.groupBy("loyalty_id", "date").agg(F.sum("w").alias("_ck"))
-    per_order = cum.groupBy("loyalty_id", "date", "o", "n").pivot("k", offsets).agg(F.first("cum"))
-    per_order = per_order.join(day_total, ["loyalty_id", "date"])
-
-    def cum_at(offset: int) -> Column:
-        return F.coalesce(F.col(f"`{offset}`"), F.lit(0))
-
-    parts = []
-    before_hi = cum_at(-(-30 + 1))  # checkouts with c <= o + 29 are not "before"
-    parts.append(F.struct(F.lit(config.GAP_BEFORE).alias("b"), (F.col("_ck") - before_hi).alias("c")))
-    for label, lo, hi in edges:
-        upper = cum_at(-lo)
-        lower = cum_at(-(hi + 1)) if hi is not None else F.lit(0)
-        parts.append(F.struct(F.lit(label).alias("b"), (upper - lower).alias("c")))
-    exploded = per_order.select("n", F.explode(F.array(*parts)).alias("p"))
-    counted = exploded.groupBy(F.col("p.b").alias("time_bucket")).agg(
-        F.sum(F.col("p.c") * F.col("n")).cast("long").alias("num_orders")
+    counted = cum.join(F.broadcast(edges), "k").groupBy("time_bucket").agg(
+        F.sum(F.col("n") * F.col("sign") * F.col("cum")).cast("long").alias("num_orders")
     )
     return _distribution(counted)
 
