@@ -15,7 +15,6 @@ from basketry import config
 from basketry.operators.lines import is_large, is_small, line_revenue
 
 
-
 def _nulls_last(*names: str) -> list[Column]:
     out: list[Column] = []
     for n in names:

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry import config
-from basketry.operators.lines import is_large, is_small
 from basketry.functions.exact import round_ratio
 from basketry.functions.sizing import one_row
-
+from basketry.operators.lines import is_large
 
 
 def _is_impulse(families=config.IMPULSE_FAMILIES):

@@ -23,6 +23,7 @@ from basketry.functions.exact import MONEY, epoch_seconds, mean_rounded, round_m
 from basketry.functions.sizing import one_row
 from basketry.operators.lines import anchor_groups, restaurant_day
 
+
 def _carded():
     return F.col("loyalty_id").isNotNull() & F.col("date").isNotNull()
 
@@ -221,7 +222,7 @@ def checkout_to_restaurant_gap(lines: DataFrame, baskets: DataFrame, rest: DataF
         signs.append((-lo, upper_of_previous, -1))
         signs.append((-lo, label, 1))
         upper_of_previous = label
-    edges =orders.sparkSession.createDataFrame(signs, "k int, time_bucket string, sign int")
+    edges = orders.sparkSession.createDataFrame(signs, "k int, time_bucket string, sign int")
     offsets = sorted({k for k, _, _ in signs})
     probes = orders.select(
         "loyalty_id", "date", "n", F.explode(F.array(*[F.lit(x) for x in offsets])).alias("k"), "o"

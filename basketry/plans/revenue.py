@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry import config
 from basketry.functions.exact import (
     MONEY,
     mean_rounded,
@@ -25,7 +24,6 @@ from basketry.functions.sizing import one_row
 from basketry.operators.lines import is_large, is_small, line_revenue
 
 
-
 def _class_sums(el: DataFrame):
     rev = line_revenue()
     return (
