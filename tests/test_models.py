@@ -68,3 +68,8 @@ def test_category_metrics_laws(spark, sf001, root):
         assert r["recall"] == pytest.approx(r["accuracy"])
         for k in ("auc", "accuracy", "precision", "recall", "f1", "baseline_rate"):
             assert 0.0 <= r[k] <= 1.0
+
+
+def test_category_models_accept_null_and_odd_families(spark, odd, root):
+    perf = model_jobs.addon_propensity_training(spark, odd, root, kind="logistic").collect()
+    assert {r["category"] for r in perf} == {"CHAIRS", "LAMPS", "TEXTILES", "KITCHENWARE", "DECOR", "STORAGE"}
