@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry import config
-from basketry.functions.exact import MONEY, epoch_seconds, money, sum_exact
+from basketry.functions.exact import MONEY, epoch_seconds, money
 from basketry.functions.sizing import bounded_broadcast
 
 LINE_COLUMNS = ("receipt_id", "store_id", "ts", "loyalty_id", "product_id", "qty")
@@ -161,15 +161,26 @@ def attach_distribution(baskets: DataFrame) -> DataFrame:
 
 def receipt_rollup(el: DataFrame, minutes: int = config.ATTACH_WINDOW_MINUTES) -> DataFrame:
     """One row per receipt: times, anchor/add-on family sets, attach flag, revenue, units, lines."""
-    per = el.groupBy("receipt_id").agg(
-        F.min("ts").alias("first_ts"),
-        F.min(F.when(is_anchor(), F.col("ts"))).alias("anchor_ts"),
-        F.max(F.when(is_anchor(), F.lit(1))).alias("_has_anchor"),
-        F.array_sort(F.collect_set(F.when(is_anchor(), F.col("family")))).alias("anchor_families"),
-        F.array_sort(F.collect_set(F.when(is_addon(), F.col("family")))).alias("addon_families"),
-        sum_exact(line_revenue()).alias("revenue"),
-        F.sum("qty").cast("long").alias("units"),
-        F.count(F.lit(1)).alias("line_count"),
+    # Lines -> (receipt, family) -> receipt: the family lists are built from one
+    # row per family of a receipt instead of from every line.
+    per_family = el.groupBy("receipt_id", "family").agg(
+        F.min("ts").alias("_first"),
+        F.min(F.when(is_anchor(), F.col("ts"))).alias("_anchor_ts"),
+        F.max(F.when(is_anchor(), F.lit(1))).alias("_anchor"),
+        F.max(F.when(is_addon(), F.lit(1))).alias("_addon"),
+        F.sum(line_revenue()).alias("_revenue"),
+        F.sum("qty").alias("_units"),
+        F.count(F.lit(1)).alias("_lines"),
+    )
+    per = per_family.groupBy("receipt_id").agg(
+        F.min("_first").alias("first_ts"),
+        F.min("_anchor_ts").alias("anchor_ts"),
+        F.max("_anchor").alias("_has_anchor"),
+        F.array_sort(F.collect_list(F.when(F.col("_anchor") == 1, F.col("family")))).alias("anchor_families"),
+        F.array_sort(F.collect_list(F.when(F.col("_addon") == 1, F.col("family")))).alias("addon_families"),
+        F.sum("_revenue").cast("double").alias("revenue"),
+        F.sum("_units").cast("long").alias("units"),
+        F.sum("_lines").cast("long").alias("line_count"),
     )
     anchors = per.where(F.col("_has_anchor") == 1).select("receipt_id", "anchor_ts")
     hits = _attached_receipts(el, anchors, minutes)
