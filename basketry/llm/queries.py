@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.llm import credentials, exact_dedup
+from basketry.llm import credentials, exact_dedup, packing, token_store
+from basketry.llm.common import shared_folder
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,3 +20,15 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with equal texts; the latest document of each group stays."""
     return exact_dedup.copy_groups(documents(spark, data_dir), keep="largest")
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the token ids of all documents as compressed blocks and reads every document back from them."""
+    path = shared_folder(spark, "tokens")
+    token_store.write_tokens(documents(spark, data_dir), path, end_id=1)
+    return token_store.read_tokens(spark, path)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of at most 4096 tokens."""
+    return packing.pack_documents(documents(spark, data_dir), end_id=2, capacity=4096)
