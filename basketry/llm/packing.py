@@ -32,22 +32,25 @@ from basketry.llm.common import slices
 from basketry.llm.subwords import word_encoder
 from basketry.llm.token_store import with_end
 
-PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
+PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
 def difference(sizes: list[int], windows: int) -> list[list[int]]:
-    """Spread items over ``windows`` nearly equal windows; gives the item numbers of each window."""
-    # A partial partition is its window sums, ascending and less the smallest, with the items of each window.
-    heap = [(-size, i, [0] * (windows - 1) + [size], [[] for _ in range(windows - 1)] + [[i]]) for i, size in enumerate(sizes)]
+    """Spread items over nearly equal windows, at most so many; gives the item numbers of each window."""
+    # A partial partition lists its windows as (sum, tie-break, items), ascending; windows without items are left out.
+    heap = [(-size, i, [(size, i, [i])]) for i, size in enumerate(sizes)]
     heapq.heapify(heap)
     while len(heap) > 1:
-        _, i, sums, items = heapq.heappop(heap)
-        _, _, others, more = heapq.heappop(heap)
-        merged = sorted(zip([a + b for a, b in zip(sums, reversed(others))], [a + b for a, b in zip(items, reversed(more))]),
-                        key=lambda x: x[0])
-        low = merged[0][0]
-        heapq.heappush(heap, (low - merged[-1][0], i, [s - low for s, _ in merged], [x for _, x in merged]))
-    return heap[0][3] if heap else []
+        _, i, a = heapq.heappop(heap)
+        _, _, b = heapq.heappop(heap)
+        if len(a) < len(b):
+            a, b = b, a
+        both = max(0, len(a) + len(b) - windows)  # the lightest of one meet the heaviest that don't fit an empty window
+        merged = sorted([(x + y, t, more + items) for (x, t, items), (y, _, more) in zip(a[:both], reversed(b[:both]))]
+                        + b[both:] + a[both:])
+        low = merged[0][0] if len(merged) == windows else 0
+        heapq.heappush(heap, (low - merged[-1][0], i, merged))
+    return [items for _, _, items in heap[0][2]] if heap else []
 
 
 def pack(lengths: np.ndarray, capacity: int) -> list[list[tuple[int, int, int]]]:
@@ -97,7 +100,7 @@ def pack_documents(docs: DataFrame, end_id: int, capacity: int = 4096, id_col: s
         encoder = word_encoder(tokenizer_file)
         sequence = TaskContext.get().partitionId() << 40
         for part in slices(batches, "text", block_bytes):
-            ids, counts = with_end(*encoder.encode(part.column("text").to_pylist()), end_id)
+            ids, counts = with_end(*encoder.encode(part.column("text")), end_id)
             ids, first = ids.astype("<u4"), np.cumsum(counts) - counts
             rows = []
             for content in pack(counts, capacity):

@@ -13,11 +13,18 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Words remembered per Python worker; beyond this the memory starts afresh.
 MAX_WORDS = 1_000_000
-# How the word tokenizer cuts a lower-case word of printable ASCII without apostrophes.
-ASCII_PARTS = re.compile("[a-z]+|[0-9]|[^a-z0-9]+")
+# Lower-case words of printable Latin characters without apostrophes and angle brackets, and how the
+# tokenizer cuts them: runs of letters, single digits, runs of other characters.
+LATIN = re.compile("[!-&(-;=-~¡-¬®-ɏ]+")
+LATIN_PARTS = re.compile("[a-zªµºß-öø-ɏ]+|[0-9²³¹¼-¾]|[^a-zªµºß-öø-ɏ0-9²³¹¼-¾]+")
+# The tokenizer writes each byte as one character: itself if printable, else the next one from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 
 
 def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -42,7 +49,7 @@ class _Parts(dict):
         self.model = model
 
     def __missing__(self, part: str) -> list[int]:
-        self[part] = ids = [x.id for x in self.model.tokenize(part)]
+        self[part] = ids = [x.id for x in self.model.tokenize(part.encode().decode("latin-1").translate(BYTE_CHARACTERS))]
         return ids
 
 
@@ -63,27 +70,30 @@ class WordEncoder:
         new = list(self.words)[len(self.starts):]
         if not new:
             return
-        plain = [w.isascii() and w.isprintable() and "'" not in w and "<" not in w for w in new]
+        lower = [w.lower() for w in new]
+        plain = [LATIN.fullmatch(w) is not None for w in lower]
         others = iter(self.tokenizer.encode_batch_fast([w for w, p in zip(new, plain) if not p], add_special_tokens=False))
-        found = [[i for part in ASCII_PARTS.findall(w.lower()) for i in self.parts[part]] if p else next(others).ids
-                 for w, p in zip(new, plain)]
+        found = [[i for part in LATIN_PARTS.findall(w) for i in self.parts[part]] if p else next(others).ids
+                 for w, p in zip(lower, plain)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
         self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum()))])
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, one text after the other, and the number of ids of each; null counts as empty."""
+        if not len(texts):
+            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
         if len(self.words) > MAX_WORDS:
             self._forget()
-        number = self.words.__getitem__
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        each = np.fromiter(map(len, split), np.int64, len(split))
-        words = np.fromiter((number(w) for s in split for w in s), np.int64, int(each.sum()))
+        split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        each = np.diff(split.offsets.to_numpy())
+        coded = split.flatten().dictionary_encode()
+        known = np.fromiter(map(self.words.__getitem__, coded.dictionary.to_pylist()), np.int64, len(coded.dictionary))
         self._learn()
+        words = known[coded.indices.to_numpy()]
         lengths = self.lengths[words]
-        counts = np.add.reduceat(lengths, np.cumsum(each) - each) if len(split) else each
-        return self.ids[gather(self.starts[words], lengths)], counts
+        return self.ids[gather(self.starts[words], lengths)], np.add.reduceat(lengths, np.cumsum(each) - each)
 
 
 @functools.lru_cache(maxsize=1)

@@ -8,8 +8,8 @@ the number of ids each symbol expands to, so that any range of ids can be
 decoded without expanding the rest.
 
 Blocks are rows of a Parquet table, which any store that Spark reaches can hold:
-``shard`` (range partition, ascending), ``block`` (number in the shard),
-``first_symbol``, ``rules`` (pairs), ``rounds`` (rules added per round), ``symbols``
+``shard`` (range partition, ascending), ``before`` (ids of the shard before the
+block), ``first_symbol``, ``rules`` (pairs), ``rounds`` (rules added per round), ``symbols``
 and ``spans`` (expansion lengths of the symbols), all little-endian 32-bit
 integers, and ``doc_ids`` with ``doc_lengths``.
 
@@ -31,41 +31,51 @@ from pyspark.sql import functions as F
 from basketry.llm.common import slices
 from basketry.llm.subwords import gather, word_encoder
 
-BLOCK_SCHEMA = ("block int, doc_ids array<long>, doc_lengths array<long>, first_symbol long, rules binary, "
-                "rounds binary, symbols binary, spans binary")
+BLOCK_SCHEMA = ("before long, doc_ids array<long>, doc_lengths array<long>, first_symbol long, "
+                "rules binary, rounds binary, symbols binary, spans binary")
 # Pairs are replaced while they occur at least this often in a block, for at most so many rounds.
 MIN_COUNT = 24
-MAX_ROUNDS = 8
+MAX_ROUNDS = 12
+# A round that shortens the sequence by less than this share is the last.
+MIN_GAIN = 0.01
+# Odd numbers that spread pairs over the slots of a hash table, another way each round.
+MULTIPLIERS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
 def compress(ids: np.ndarray, first_symbol: int, min_count: int = MIN_COUNT, max_rounds: int = MAX_ROUNDS) -> dict[str, np.ndarray]:
     """Re-Pair grammar of ``ids``, all below ``first_symbol``, which numbers the first new symbol."""
     seq, rules, rounds, spans = ids.astype(np.int64), [], [], [np.ones(first_symbol, np.int64)]
     top = first_symbol
-    for _ in range(max_rounds):
+    for turn in range(max_rounds):
         if len(seq) < 2:
             break
+        # Pairs are counted in a hash table; of pairs that share a slot one is counted, the others wait for the next round.
         pairs = (seq[:-1] << 32) | seq[1:]
-        kinds, counts = np.unique(pairs, return_counts=True)
-        kinds = kinds[counts >= min_count]
-        if not len(kinds):
+        bits = min(20, len(pairs).bit_length() + 1)
+        slot = ((pairs.astype(np.uint64) * MULTIPLIERS[turn % len(MULTIPLIERS)]) >> np.uint64(64 - bits)).astype(np.int64)
+        table = np.zeros(1 << bits, np.int64)
+        table[slot] = pairs
+        own = table[slot] == pairs
+        frequent = np.bincount(slot[own], minlength=1 << bits) >= min_count
+        hits = np.flatnonzero(own & frequent[slot])
+        if not len(hits):
             break
-        at = np.minimum(np.searchsorted(kinds, pairs), len(kinds) - 1)
-        hits = np.flatnonzero(kinds[at] == pairs)
         # Where pairs overlap, every other one from the left is replaced.
         fresh = np.flatnonzero(np.diff(hits, prepend=-2) != 1)
         run = np.repeat(fresh, np.diff(fresh, append=len(hits)))
         hits = hits[(np.arange(len(hits)) - run) % 2 == 0]
         keep = np.ones(len(seq), bool)
         keep[hits + 1] = False
-        seq[hits] = top + at[hits]
+        seq[hits] = top - 1 + np.cumsum(frequent)[slot[hits]]
         seq = seq[keep]
+        kinds = table[frequent]
         pair = np.stack([kinds >> 32, kinds & 0xFFFFFFFF], axis=1)
-        known = np.concatenate(spans)
-        spans.append(known[pair].sum(axis=1))
+        spans.append(np.concatenate(spans)[pair].sum(axis=1))
         rules.append(pair)
         rounds.append(len(pair))
         top += len(pair)
+        if len(hits) < MIN_GAIN * len(seq):
+            break
     return {
         "rules": np.concatenate(rules) if rules else np.zeros((0, 2), np.int64),
         "rounds": np.array(rounds, np.int64), "symbols": seq, "spans": np.concatenate(spans)[seq],
@@ -109,14 +119,14 @@ def write_tokens(docs: DataFrame, path: str, end_id: int, id_col: str = "doc_id"
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_file)
         first_symbol = max(encoder.tokenizer.get_vocab_size(), end_id + 1)
-        schema = None
-        for number, part in enumerate(slices(batches, "text", block_bytes)):
-            ids, counts = with_end(*encoder.encode(part.column("text").to_pylist()), end_id)
+        before = 0
+        for part in slices(batches, "text", block_bytes):
+            ids, counts = with_end(*encoder.encode(part.column("text")), end_id)
             packed = {k: [v.astype("<u4").tobytes()] for k, v in compress(ids, first_symbol).items()}
-            row = {"block": pa.array([number], pa.int32()), "doc_ids": pa.array([part.column("id").to_numpy()]),
-                   "doc_lengths": pa.array([counts]), "first_symbol": [first_symbol]} | packed
-            schema = schema or [x.split(" ")[0] for x in BLOCK_SCHEMA.split(", ")]
-            yield pa.RecordBatch.from_pydict({k: row[k] for k in schema})
+            yield pa.RecordBatch.from_pydict({
+                "before": [before], "doc_ids": [part.column("id").to_numpy()], "doc_lengths": [counts],
+                "first_symbol": [first_symbol]} | packed)
+            before += len(ids)
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     rows.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(blocks, BLOCK_SCHEMA).select(
@@ -127,13 +137,10 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """One row per stored document: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``, ``ids_crc32``."""
     stored = spark.read.parquet(path)
     total = F.aggregate("doc_lengths", F.lit(0).cast("long"), lambda a, b: a + b)
-    sizes = stored.select("shard", "block", total.alias("n")).groupBy("shard", "block").agg(F.sum("n").alias("n"))
-    shards = sizes.groupBy("shard").agg(F.sum("n").alias("n"))
-    earlier = lambda *order: Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per shard, so one small task numbers them; the blocks are numbered within their shard.
-    before = shards.select("shard", F.coalesce(F.sum("n").over(earlier("shard")), F.lit(0)).alias("before"))
-    within = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    places = sizes.select("shard", "block", F.coalesce(F.sum("n").over(within), F.lit(0)).alias("inside")).join(before, "shard")
+    shards = stored.groupBy("shard").agg(F.sum(total).alias("n"))
+    # One row per shard, so one small task adds them up, and the sums fit every executor.
+    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    starts = shards.select("shard", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("shard_start"))
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,5 +152,5 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                     "doc_id": block["doc_ids"], "start": block["offset"] + ends - counts, "n_tokens": counts,
                     "ids_crc32": np.array([zlib.crc32(ids[e - n:e]) for e, n in zip(ends, counts, strict=True)], np.int64)})
 
-    placed = stored.join(places, ["shard", "block"]).withColumn("offset", F.col("before") + F.col("inside"))
+    placed = stored.join(F.broadcast(starts), "shard").withColumn("offset", F.col("shard_start") + F.col("before"))
     return placed.mapInArrow(documents, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from basketry.llm.common import shared_folder
@@ -14,7 +15,7 @@ from basketry.llm.subwords import WordEncoder
 from basketry.llm.token_store import compress, decode_range, expand, read_tokens, write_tokens
 
 TEXTS = ["The cat's mat, it'll do!! 42 times", " \t a\x1cb\x85c\xa0d  ", "<|endoftext|> a<|endoftext|>b", "İstanbul ΑΣ Σ", "", None,
-         "a　b ​ c \r\n\n x", "ﬁ xͅ á", "the cat " * 6000, "x" * 5000, "é́ ß"]
+         "a　b ​ c \r\n\n x", "ﬁ xͅ á", "the cat " * 6000, "x" * 5000, "é́ ß", "Éa²b3¼ ñ×÷Ñ! Ǆx ÿ\xad·", "naïve's <b>ÀB</b>"]
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +28,7 @@ def plain_ids(encoder, text, end):
 
 
 def test_word_ids_equal_the_library(encoder):
-    ids, counts = encoder.encode(TEXTS)
+    ids, counts = encoder.encode(pa.array(TEXTS))
     want = [plain_ids(encoder, t, 0)[:-1] for t in TEXTS]
     assert [list(x) for x in np.split(ids, np.cumsum(counts)[:-1])] == want
 
