@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from basketry.llm import credentials, exact_dedup, packing, token_store
+from basketry.llm import credentials, exact_dedup, language_id, packing, simhash, token_store
 from basketry.llm.common import shared_folder
 
 
@@ -12,6 +13,11 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def fold(parts: int) -> Column:
+    """A document's fold, 0 to ``parts`` - 1, by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets and linked credential parts in every document."""
     return credentials.find_secrets(documents(spark, data_dir))
@@ -32,3 +38,15 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 4096 tokens."""
     return packing.pack_documents(documents(spark, data_dir), end_id=2, capacity=4096)
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from the labelled ones outside the held-out fold."""
+    docs, held_out = documents(spark, data_dir), fold(4) == 2
+    trees = language_id.learn_languages(docs.where(~held_out))
+    return language_id.predict_language(docs, trees, "text", F.col("doc_id"), held_out.alias("held_out"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicates(documents(spark, data_dir), radius=3, width=3, seed=42)
