@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -167,22 +168,38 @@ def has_letter(flat: np.ndarray, offsets: np.ndarray, texts: pa.Array) -> np.nda
     return found
 
 
+def languages_of(texts: pa.Array, trees: ContextTrees) -> tuple[np.ndarray, np.ndarray]:
+    """Language and score of every text."""
+    texts = pc.fill_null(texts, "")
+    flat, offsets = text_bytes(texts)
+    known = has_letter(flat, offsets, texts) & bool(trees.languages)
+    names, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+    if known.any():
+        bits = trees.code_lengths(flat, offsets)
+        names[known] = np.array(trees.languages, object)[bits.argmin(axis=1)][known]
+        score[known] = (1 / np.exp2(np.minimum(0, bits.min(axis=1, keepdims=True) - bits)).sum(axis=1))[known]
+    return names, score
+
+
 def predict_language(docs: DataFrame, trees: ContextTrees, text_col: str = "text", *keep: Column) -> DataFrame:
     """``keep`` with ``lang_pred`` and ``score``, the language's share of probability by the code lengths."""
-    rows = docs.select(F.struct(*keep).alias("kept"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = docs.select(F.struct(*keep).alias("kept"), F.col(text_col).alias("text"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", SLICE):
-            texts = part.column("text")
-            flat, offsets = text_bytes(texts)
-            known = has_letter(flat, offsets, texts) & bool(trees.languages)
-            names, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
-            if known.any():
-                bits = trees.code_lengths(flat, offsets)
-                names[known] = np.array(trees.languages, object)[bits.argmin(axis=1)][known]
-                score[known] = (1 / np.exp2(np.minimum(0, bits.min(axis=1, keepdims=True) - bits)).sum(axis=1))[known]
+            names, score = languages_of(part.column("text"), trees)
             yield pa.RecordBatch.from_arrays([part.column("kept"), pa.array(names, pa.string()), pa.array(score)],
                                              names=["kept", "lang_pred", "score"])
 
     schema = f"kept {rows.schema['kept'].dataType.simpleString()}, lang_pred string, score double"
     return rows.mapInArrow(predict, schema).select("kept.*", "lang_pred", "score")
+
+
+def drop_unknown(docs: DataFrame, trees: ContextTrees, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows whose text is in no language."""
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, text_col, SLICE):
+            yield part.filter(pa.array(languages_of(part.column(text_col), trees)[0] != UNKNOWN))
+
+    return docs.mapInArrow(known, docs.schema)

@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import credentials, exact_dedup, language_id, packing, simhash, token_store
+from basketry.llm import (
+    attention_lm,
+    credentials,
+    decontamination,
+    exact_dedup,
+    language_id,
+    main_text,
+    packing,
+    simhash,
+    token_store,
+)
 from basketry.llm.common import shared_folder
 
 
@@ -50,3 +60,19 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(documents(spark, data_dir), radius=3, width=3, seed=42)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, also an edited one, with the item."""
+    return decontamination.find_leaks(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document by the attention model and by word counts; one fold in seven is held out."""
+    return attention_lm.score_texts(documents(spark, data_dir), fold(7) == 2)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    return main_text.extract_main_text(pages, "html", F.col("page_id"), F.col("url"))

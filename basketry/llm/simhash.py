@@ -138,3 +138,9 @@ def near_duplicates(docs: DataFrame, radius: int = 3, width: int = 3, seed: int
     named = merged.join(roots, "first", "left").select("print", F.coalesce("root", "first").alias("component_id"))
     return found.join(named, "print").select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
                                              "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, radius: int = 3, width: int = 3, seed: int = 42, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of near duplicates, the one with the smallest id."""
+    groups = near_duplicates(docs, radius, width, seed, id_col, text_col)
+    return docs.join(groups.where(F.col(id_col) == F.col("component_id")).select(id_col), id_col, "left_semi").select(docs.columns)
