@@ -37,7 +37,7 @@ from basketry.llm.common import slices, text_bytes, written
 from basketry.llm.subwords import gather, word_encoder
 from basketry.llm.token_store import with_end
 
-CLASSES, ALONE, WIDTH, WINDOW = 256, 192, 32, 64
+CLASSES, ALONE, WIDTH, WINDOW = 256, 192, 16, 32
 # The word before is known by itself if it is among the most frequent, else by its group of rare ones.
 CONTEXTS = 2048
 # Pairs of neighbouring subwords whose counts the model keeps, the most frequent first.
@@ -98,7 +98,8 @@ def start_weights(seed: int = 11) -> dict[str, np.ndarray]:
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=-1, keepdims=True))
+    x -= x.max(axis=-1, keepdims=True)
+    np.exp(x, out=x)
     x /= x.sum(axis=-1, keepdims=True)
     return x
 
@@ -114,6 +115,16 @@ def attend(weights: dict[str, np.ndarray], x: np.ndarray, first: int) -> tuple[n
     return share, share @ weights["value"][x]
 
 
+def attended(weights: dict[str, np.ndarray], x: np.ndarray, first: int) -> np.ndarray:
+    """What ``attend`` sees, without the shares: a column of ones beside the values adds up the weights."""
+    distance = np.arange(first, x.shape[1])[:, None] - np.arange(x.shape[1])
+    scores = (weights["query"] * np.float32(WIDTH ** -0.5))[x[:, first:]] @ weights["key"][x].transpose(0, 2, 1)
+    scores += np.where(distance >= 0, weights["near"][np.maximum(distance, 0)], np.float32(-1e9))
+    np.exp(np.minimum(scores, 80, out=scores), out=scores)
+    seen = scores @ np.hstack([weights["value"], np.ones((CLASSES, 1), np.float32)])[x]
+    return seen[..., :-1] / seen[..., -1:]
+
+
 def gradients(weights: dict[str, np.ndarray], prior: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
     """Mean loss in nats of the next classes ``y`` after ``x``, given their ``prior`` logits, and its gradients."""
     share, seen = attend(weights, x, 0)
@@ -149,7 +160,7 @@ def train(weights: dict[str, np.ndarray], vocabulary: Vocabulary, windows: Itera
     return weights
 
 
-def log_probabilities(weights: dict[str, np.ndarray], vocabulary: Vocabulary, ids: np.ndarray, counts: np.ndarray, batch: int = 256) -> np.ndarray:
+def log_probabilities(weights: dict[str, np.ndarray], vocabulary: Vocabulary, ids: np.ndarray, counts: np.ndarray, batch: int = 128) -> np.ndarray:
     """Natural logarithm of each subword's probability after those before it in its text; texts lie one after the other."""
     half = WINDOW // 2
     out, end = np.empty(len(ids), np.float32), vocabulary.size - 1
@@ -165,7 +176,7 @@ def log_probabilities(weights: dict[str, np.ndarray], vocabulary: Vocabulary, id
         at = begin[k:k + batch, None] + np.arange(-half - 1, half - 1)
         inside = (at >= floor[k:k + batch, None]) & (at < stop[k:k + batch, None])
         x = np.where(inside, classes[np.clip(at, 0, len(ids) - 1)], vocabulary.group[end])
-        _, seen = attend(weights, x, half)
+        seen = attended(weights, x, half)
         target = at[:, half:] + 1
         good = target < stop[k:k + batch, None]
         target = target[good]
@@ -173,7 +184,7 @@ def log_probabilities(weights: dict[str, np.ndarray], vocabulary: Vocabulary, id
         z += vocabulary.bigrams[before[target]]
         picked = z[np.arange(len(z)), classes[target]]
         np.exp(z, out=z)
-        out[target] = picked - np.log(z.sum(axis=1))
+        out[target] = picked - np.log(z @ np.ones(CLASSES, np.float32))
     return out + vocabulary.log_share(before, ids)
 
 
@@ -282,7 +293,7 @@ def word_counts(docs: DataFrame, text_col: str) -> DataFrame:
     rows = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", 16_000_000):
+        for part in slices(batches, "text", 8_000_000):
             found = words(part.column("text")).flatten().value_counts()
             word, n = found.field("values"), found.field("counts")
             real = pc.not_equal(word, END_WORD)

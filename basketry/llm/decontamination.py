@@ -83,7 +83,7 @@ class SizeClass:
         samples = ceil(log(1 - RECALL) / log(1 - AGREEMENT ** SAMPLE))
         self.steps = max(SAMPLE, int(1.5 * self.shortest))
         self.positions = [[rng.choice(self.steps, SAMPLE, replace=False) for _ in range(ceil(samples / WALKS))] for _ in range(WALKS)]
-        self.moves = rng.integers(0, 2, (WALKS, self.steps, 4096))
+        self.moves = rng.integers(0, 2, (WALKS, self.steps, 1024), np.int8)
         keys = self.keys(self.items)
         self.order = np.argsort(keys, axis=1, kind="stable")
         self.sorted = np.take_along_axis(keys, self.order, axis=1)
@@ -96,7 +96,7 @@ class SizeClass:
             for step in range(self.steps):
                 word = windows[rows, np.minimum(at, windows.shape[1] - 1)]
                 walked.append(word)
-                at += moves[step, word & 4095]
+                at += moves[step, word & 1023]
             out += [sum((walked[p] + 3) * m for p, m in zip(sample, (1, 0x9E3779B1, 0x85EBCA77C2B2))) for sample in positions]
         return np.stack(out)
 

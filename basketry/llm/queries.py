@@ -13,6 +13,7 @@ from basketry.llm import (
     language_id,
     main_text,
     packing,
+    repeated_strings,
     simhash,
     token_store,
 )
@@ -76,3 +77,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
     return main_text.extract_main_text(pages, "html", F.col("page_id"), F.col("url"))
+
+
+def long_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur more than once."""
+    return repeated_strings.remove_repeats(documents(spark, data_dir)).drop("kept")

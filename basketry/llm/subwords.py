@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Words remembered per Python worker; beyond this the memory starts afresh.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 300_000
 # Lower-case words of printable Latin characters without apostrophes and angle brackets, and how the
 # tokenizer cuts them: runs of letters, single digits, runs of other characters.
 LATIN = re.compile("[!-&(-;=-~¡-¬®-ɏ]+")
