@@ -46,31 +46,13 @@ def materialize(df: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
-# Up to this many rows, one sorted window task is cheaper than the distributed
-# route (a sort of a few hundred thousand small rows takes well under a second).
-SINGLE_TASK_MAX_ROWS = 200_000
-
-
-def prefix_sums(df: DataFrame, order: list[Column], values: dict[str, Column],
-                single_task_max_rows: int = SINGLE_TASK_MAX_ROWS) -> DataFrame:
+def prefix_sums(df: DataFrame, order: list[Column], values: dict[str, Column]) -> DataFrame:
     """Add inclusive running sums of ``values`` along the total order ``order``.
 
     ``order`` must be a total order (add tie-breaking columns) for the sums to be
     deterministic. Returns ``df``'s columns plus one column per entry of
-    ``values``. The input is materialized once and counted: a frame of at most
-    ``single_task_max_rows`` rows (typically an aggregate, such as one row per
-    distinct score) is summed with one window; a larger one takes the
-    distributed route.
+    ``values``. The sorted input is checkpointed once.
     """
-    cols = df.columns
-    staged = materialize(df)
-    if staged.count() <= single_task_max_rows:
-        w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return staged.select(*cols, *[F.sum(v).over(w).alias(k) for k, v in values.items()])
-    return _distributed_prefix_sums(staged, order, values)
-
-
-def _distributed_prefix_sums(df: DataFrame, order: list[Column], values: dict[str, Column]) -> DataFrame:
     cols = df.columns
     staged = df.select(*cols, *[v.alias(f"_v_{k}") for k, v in values.items()])
     ordered = materialize(staged.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))

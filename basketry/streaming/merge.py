@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from basketry.functions.ranking import materialize
 from basketry.operators.lines import anchor_baskets, enriched_lines
-from basketry.streaming.receipts import _write_batch
+from basketry.sources.stored import read_stored, stored_or_empty
+from basketry.streaming.receipts import BASKETS_SCHEMA, _write_batch
 
 BASKET_COLUMNS = ("receipt_id", "store_id", "date", "loyalty_id", "attached")
 
@@ -44,23 +45,23 @@ def merge_batch(spark: SparkSession, batch: DataFrame, products: DataFrame, root
     """Upsert the baskets of the receipts touched by ``batch`` (batch ids must be unique)."""
     p = paths(root, name)
     _write_batch(batch, p["lines"], batch_id)
-    received = spark.read.parquet(p["lines"]).drop("batch_id")
+    received = read_stored(spark, p["lines"])
+    if received is None:  # no line has arrived yet
+        return
     touched = batch.select("receipt_id").distinct()
-    fresh = anchor_baskets(enriched_lines(received.join(touched, "receipt_id", "left_semi"), products))
+    fresh = anchor_baskets(enriched_lines(received.drop("batch_id").join(touched, "receipt_id", "left_semi"), products))
     fresh = materialize(fresh.select(*BASKET_COLUMNS))
     dates = [r["date"] for r in fresh.select("date").distinct().collect()]
     if not dates:
         return
-    try:
-        old = spark.read.parquet(p["table"]).where(_date_filter(dates)).select(*BASKET_COLUMNS)
-        kept = old.join(touched, "receipt_id", "left_anti")
+    old = read_stored(spark, p["table"])
+    rows = fresh
+    if old is not None:
+        kept = old.where(_date_filter(dates)).select(*BASKET_COLUMNS).join(touched, "receipt_id", "left_anti")
         rows = materialize(kept.unionByName(fresh))
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        rows = fresh
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(p["table"])
 
 
 def baskets_table(spark: SparkSession, root: str, name: str = "baskets") -> DataFrame:
-    return spark.read.parquet(paths(root, name)["table"]).select(*BASKET_COLUMNS)
+    """The maintained baskets; empty as long as no receipt has an anchor."""
+    return stored_or_empty(spark, paths(root, name)["table"], BASKETS_SCHEMA).select(*BASKET_COLUMNS)
