@@ -11,13 +11,15 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 # Words remembered per Python worker; beyond this the memory starts afresh.
-MAX_WORDS = 300_000
+MAX_WORDS = 600_000
 # Lower-case words of printable Latin characters without apostrophes and angle brackets, and how the
 # tokenizer cuts them: runs of letters, single digits, runs of other characters.
 LATIN = re.compile("[!-&(-;=-~¡-¬®-ɏ]+")
@@ -42,14 +44,18 @@ class _Numbers(dict):
         return number
 
 
+def packed(ids: Iterable[int]) -> bytes:
+    return array("I", ids).tobytes()
+
+
 class _Parts(dict):
-    """Ids of the parts of words, by the tokenizer's own merge rules."""
+    """Ids of the parts of words, as bytes, by the tokenizer's own merge rules."""
 
     def __init__(self, model):
         self.model = model
 
-    def __missing__(self, part: str) -> list[int]:
-        self[part] = ids = [x.id for x in self.model.tokenize(part.encode().decode("latin-1").translate(BYTE_CHARACTERS))]
+    def __missing__(self, part: str) -> bytes:
+        self[part] = ids = packed(x.id for x in self.model.tokenize(part.encode().decode("latin-1").translate(BYTE_CHARACTERS)))
         return ids
 
 
@@ -73,12 +79,12 @@ class WordEncoder:
         lower = [w.lower() for w in new]
         plain = [LATIN.fullmatch(w) is not None for w in lower]
         others = iter(self.tokenizer.encode_batch_fast([w for w, p in zip(new, plain) if not p], add_special_tokens=False))
-        found = [[i for part in LATIN_PARTS.findall(w) for i in self.parts[part]] if p else next(others).ids
+        found = [b"".join(map(self.parts.__getitem__, LATIN_PARTS.findall(w))) if p else packed(next(others).ids)
                  for w, p in zip(lower, plain)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum()))])
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), np.uint32)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, one text after the other, and the number of ids of each; null counts as empty."""
