@@ -168,3 +168,14 @@ def restaurant_conversion(baskets: DataFrame, rest: DataFrame) -> DataFrame:
     return out.withColumn(
         "restaurant_conversion", ratio(F.col("restaurant_customers"), F.col("anchor_customers"))
     )
+
+
+def store_attach_metrics(el: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Attach rate per store and anchor family over all days; a receipt counts once in each of its families and stores."""
+    flags = baskets.groupBy("receipt_id").agg(F.max("attached").alias("attached"))
+    anchors = anchor_groups(el).select("receipt_id", "store_id", F.col("family").alias("anchor_family")).distinct()
+    out = anchors.join(flags, "receipt_id", "left").groupBy("store_id", "anchor_family").agg(
+        F.count(F.lit(1)).alias("anchor_receipts"),
+        F.coalesce(F.sum("attached"), F.lit(0)).cast("long").alias("attached_receipts"),
+    )
+    return out.withColumn("attach_rate", ratio(F.col("attached_receipts"), F.col("anchor_receipts")))

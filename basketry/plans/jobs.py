@@ -79,6 +79,12 @@ def attach_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.attach_metrics(b.el, b.baskets)
 
 
+def store_attach_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach rate per store and anchor family over the whole period."""
+    b = basket(spark, data_dir)
+    return gold.store_attach_metrics(b.el, b.baskets)
+
+
 def fct_attach_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach rate per anchor family, dated by the anchor line's own time."""
     b = basket(spark, data_dir)
@@ -122,7 +128,7 @@ def unique_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- cross-sell reports -------------------------------------------------------------
 
 def attach_trend(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Recent daily attach rate per family (from ``as_of`` - 30 days, default today)."""
+    """Recent daily attach rate per family (from ``as_of`` - 30 days, by default the latest date)."""
     return crosssell.attach_trend(attach_metrics(spark, data_dir), as_of)
 
 
