@@ -1,7 +1,7 @@
 """Gold metrics: attach rates, add-on baselines and lift, restaurant conversion.
 
-Each function takes the enriched lines (and anchor baskets where needed) and
-returns one lazy aggregate. Pair counts (anchor family x add-on product) are
+Each function takes the enriched lines, or the anchored receipts or baskets made
+of them, and returns one lazy aggregate. Pair counts (anchor family x add-on product) are
 built from per-receipt distinct sets joined on ``receipt_id``, so the work is
 linear in the lines and never a self-join of the fact table. Grand totals are
 one-row aggregates attached with a broadcast cross join.
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.exact import ratio
 from basketry.functions.sizing import one_row
-from basketry.operators.lines import anchor_groups, is_addon, restaurant_day
+from basketry.operators.lines import anchor_groups, each_anchor, is_addon, restaurant_day
 
 
 def anchor_family_pairs(el: DataFrame) -> DataFrame:
@@ -22,34 +22,28 @@ def anchor_family_pairs(el: DataFrame) -> DataFrame:
     return anchor_groups(el).select("receipt_id", F.col("family").alias("anchor_family")).distinct()
 
 
-def attach_metrics(el: DataFrame, baskets: DataFrame) -> DataFrame:
-    """Daily attach rate per anchor family; a receipt counts once in each of its families."""
-    fams = anchor_family_pairs(el)
-    pairs = (
-        baskets.join(fams, "receipt_id")
-        .select("receipt_id", "anchor_family", "date", "loyalty_id", "attached")
-        .distinct()
-    )
-    out = pairs.groupBy("anchor_family", "date").agg(
-        F.count(F.lit(1)).alias("anchor_receipts"),
-        F.sum("attached").cast("long").alias("attached_receipts"),
+def _attach_rates(anchors: DataFrame, *by: str) -> DataFrame:
+    """Anchor rows and attached rows per group, and their ratio."""
+    out = anchors.withColumnRenamed("family", "anchor_family").groupBy(*by).agg(
+        F.count(F.lit(1)).alias("anchor_receipts"), F.sum("attached").cast("long").alias("attached_receipts")
     )
     return out.withColumn("attach_rate", ratio(F.col("attached_receipts"), F.col("anchor_receipts")))
 
 
-def fct_attach_rate(el: DataFrame, baskets: DataFrame) -> DataFrame:
+def attach_metrics(receipts: DataFrame) -> DataFrame:
+    """Daily attach rate per anchor family; a receipt counts once in each of its families.
+
+    ``receipts`` are ``anchored_receipts``. A receipt whose anchors lie on several
+    dates or cards counts on each of them with all its families.
+    """
+    families = F.array_distinct("anchors.family")
+    pairs = each_anchor(receipts.withColumn("family", F.explode(families)), "date", "loyalty_id", keep=("family",))
+    return _attach_rates(pairs, "anchor_family", "date")
+
+
+def fct_attach_rate(receipts: DataFrame) -> DataFrame:
     """Attach rate per anchor family and day, dated by each anchor line's own time."""
-    flags = baskets.groupBy("receipt_id").agg(F.max("attached").alias("attached"))
-    anchors = anchor_groups(el).select("receipt_id", F.col("family").alias("anchor_family"), "date").distinct()
-    out = (
-        anchors.join(flags, "receipt_id")
-        .groupBy("anchor_family", "date")
-        .agg(
-            F.count(F.lit(1)).alias("anchor_receipts"),
-            F.coalesce(F.sum("attached"), F.lit(0)).cast("long").alias("attached_receipts"),
-        )
-    )
-    return out.withColumn("attach_rate", ratio(F.col("attached_receipts"), F.col("anchor_receipts")))
+    return _attach_rates(each_anchor(receipts, "family", "date"), "anchor_family", "date")
 
 
 def addon_baseline(el: DataFrame) -> DataFrame:
@@ -170,12 +164,6 @@ def restaurant_conversion(baskets: DataFrame, rest: DataFrame) -> DataFrame:
     )
 
 
-def store_attach_metrics(el: DataFrame, baskets: DataFrame) -> DataFrame:
+def store_attach_metrics(receipts: DataFrame) -> DataFrame:
     """Attach rate per store and anchor family over all days; a receipt counts once in each of its families and stores."""
-    flags = baskets.groupBy("receipt_id").agg(F.max("attached").alias("attached"))
-    anchors = anchor_groups(el).select("receipt_id", "store_id", F.col("family").alias("anchor_family")).distinct()
-    out = anchors.join(flags, "receipt_id", "left").groupBy("store_id", "anchor_family").agg(
-        F.count(F.lit(1)).alias("anchor_receipts"),
-        F.coalesce(F.sum("attached"), F.lit(0)).cast("long").alias("attached_receipts"),
-    )
-    return out.withColumn("attach_rate", ratio(F.col("attached_receipts"), F.col("anchor_receipts")))
+    return _attach_rates(each_anchor(receipts, "store_id", "family"), "store_id", "anchor_family")

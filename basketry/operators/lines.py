@@ -6,10 +6,10 @@ to its catalog row(s). A receipt is *anchored* by a line whose size class is
 minutes (whole seconds, inclusive) after the receipt's earliest anchor line.
 
 Scale notes: the product catalog is the only broadcast (after a row-count
-check). Receipt-level facts are plain ``groupBy(receipt_id)`` aggregates, which
-Spark combines map-side before the shuffle, so a hot receipt or card never
-lands whole in one task; the window test is an equi-join of add-on lines to a
-one-row-per-receipt anchor time, which adaptive execution can split if skewed.
+check). Receipt-level facts, the attach flag included, come from one pass over
+the lines. Add-on times are first reduced to the earliest and latest of each
+window-long slot of time, map-side, so a hot receipt shrinks to a few rows
+before it meets in one task.
 """
 
 from __future__ import annotations
@@ -116,30 +116,57 @@ def addons_in_window(el: DataFrame, minutes: int = config.ATTACH_WINDOW_MINUTES)
     )
 
 
-def _attached_receipts(el: DataFrame, anchors: DataFrame, minutes: int) -> DataFrame:
-    """``receipt_id, _hit`` for receipts with an add-on line inside the window.
+def _slot(minutes: int) -> Column:
+    """Number of the window-long slot of time that an add-on line falls in; null for other lines."""
+    return F.when(is_addon(), F.floor(epoch_seconds("ts") / (minutes * 60 + 1)))
 
-    Only (receipt, second) of add-on lines reach the join with the one-row-per-
-    receipt anchor times; the hits are then reduced per receipt.
+
+def _addon_span() -> list[Column]:
+    """Earliest and latest add-on second of a group of lines."""
+    second = F.when(is_addon(), epoch_seconds("ts"))
+    return [F.min(second).alias("_from"), F.max(second).alias("_to")]
+
+
+def _addon_spans() -> Column:
+    """The spans of a receipt's slots as an array."""
+    return F.collect_list(F.when(F.col("_from").isNotNull(), F.struct("_from", "_to"))).alias("_addons")
+
+
+def _attached(minutes: int) -> Column:
+    """1 when an add-on followed within the window after ``anchor_ts``, else 0.
+
+    The window is as long as a slot, so it covers the end of one slot and the
+    start of the next: it holds an add-on exactly when it holds the latest of the
+    one or the earliest of the other.
     """
-    addon_secs = el.where(is_addon() & F.col("ts").isNotNull()).select(
-        "receipt_id", epoch_seconds("ts").alias("_sec")
-    )
-    timed = anchors.where(F.col("anchor_ts").isNotNull()).select(
-        "receipt_id", epoch_seconds("anchor_ts").alias("_anchor_sec")
+    anchor = epoch_seconds("anchor_ts")
+    inside = F.exists("_addons", lambda s: (s["_from"] - anchor).between(0, minutes * 60) | (s["_to"] - anchor).between(0, minutes * 60))
+    return F.coalesce(inside, F.lit(False)).cast("int")
+
+
+def anchored_receipts(el: DataFrame, minutes: int = config.ATTACH_WINDOW_MINUTES) -> DataFrame:
+    """``receipt_id, anchor_ts, attached, anchors`` for every receipt with an anchor line.
+
+    ``anchors`` lists the distinct (store_id, date, loyalty_id, family) of the
+    anchor lines, nulls kept as values. Baskets and attach rates are projections
+    of this frame.
+    """
+    anchor = F.struct("store_id", "date", "loyalty_id", "family")
+    slots = el.where(is_anchor() | is_addon()).groupBy("receipt_id", _slot(minutes).alias("_slot")).agg(
+        F.min(F.when(is_anchor(), F.col("ts"))).alias("_anchor_ts"),
+        F.collect_set(F.when(is_anchor(), anchor)).alias("_anchors"),
+        *_addon_span(),
     )
-    hits = addon_secs.join(timed, "receipt_id").where(
-        (F.col("_sec") - F.col("_anchor_sec")).between(0, minutes * 60)
+    per = slots.groupBy("receipt_id").agg(
+        F.min("_anchor_ts").alias("anchor_ts"), F.flatten(F.collect_list("_anchors")).alias("anchors"), _addon_spans()
     )
-    return hits.groupBy("receipt_id").agg(F.lit(1).alias("_hit"))
+    return per.where(F.size("anchors") > 0).select("receipt_id", "anchor_ts", _attached(minutes).alias("attached"), "anchors")
 
 
-def receipt_attach(el: DataFrame, minutes: int = config.ATTACH_WINDOW_MINUTES) -> DataFrame:
-    """``receipt_id, anchor_ts, attached`` for every receipt with an anchor line."""
-    anchors = anchor_times(el)
-    return anchors.join(_attached_receipts(el, anchors, minutes), "receipt_id", "left").select(
-        "receipt_id", "anchor_ts", F.coalesce("_hit", F.lit(0)).cast("int").alias("attached")
-    )
+def each_anchor(receipts: DataFrame, *columns: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per receipt and distinct combination of ``columns`` among its anchor lines, with ``attached`` and ``keep``."""
+    picked = F.array_distinct(F.transform("anchors", lambda a: F.struct(*[a[c].alias(c) for c in columns])))
+    return receipts.select("receipt_id", "attached", *keep, F.inline(picked))
 
 
 def anchor_baskets(el: DataFrame, minutes: int = config.ATTACH_WINDOW_MINUTES) -> DataFrame:
@@ -149,9 +176,8 @@ def anchor_baskets(el: DataFrame, minutes: int = config.ATTACH_WINDOW_MINUTES) -
     Nulls in the key columns are kept as values. Every row of a receipt carries
     the receipt's flag.
     """
-    keys = el.where(is_anchor()).select("receipt_id", "store_id", "date", "loyalty_id").distinct()
-    flags = receipt_attach(el, minutes).select("receipt_id", "attached")
-    return keys.join(flags, "receipt_id").select("receipt_id", "store_id", "date", "loyalty_id", "attached")
+    keys = ("store_id", "date", "loyalty_id")
+    return each_anchor(anchored_receipts(el, minutes), *keys).select("receipt_id", *keys, "attached")
 
 
 def attach_distribution(baskets: DataFrame) -> DataFrame:
@@ -161,9 +187,9 @@ def attach_distribution(baskets: DataFrame) -> DataFrame:
 
 def receipt_rollup(el: DataFrame, minutes: int = config.ATTACH_WINDOW_MINUTES) -> DataFrame:
     """One row per receipt: times, anchor/add-on family sets, attach flag, revenue, units, lines."""
-    # Lines -> (receipt, family) -> receipt: the family lists are built from one
-    # row per family of a receipt instead of from every line.
-    per_family = el.groupBy("receipt_id", "family").agg(
+    # Lines -> (receipt, family, slot of time) -> receipt: the lists are built from
+    # a few rows of a receipt instead of from every line.
+    per_family = el.groupBy("receipt_id", "family", _slot(minutes).alias("_slot")).agg(
         F.min("ts").alias("_first"),
         F.min(F.when(is_anchor(), F.col("ts"))).alias("_anchor_ts"),
         F.max(F.when(is_anchor(), F.lit(1))).alias("_anchor"),
@@ -171,24 +197,24 @@ def receipt_rollup(el: DataFrame, minutes: int = config.ATTACH_WINDOW_MINUTES) -
         F.sum(line_revenue()).alias("_revenue"),
         F.sum("qty").alias("_units"),
         F.count(F.lit(1)).alias("_lines"),
+        *_addon_span(),
     )
     per = per_family.groupBy("receipt_id").agg(
         F.min("_first").alias("first_ts"),
         F.min("_anchor_ts").alias("anchor_ts"),
         F.max("_anchor").alias("_has_anchor"),
-        F.array_sort(F.collect_list(F.when(F.col("_anchor") == 1, F.col("family")))).alias("anchor_families"),
-        F.array_sort(F.collect_list(F.when(F.col("_addon") == 1, F.col("family")))).alias("addon_families"),
+        F.array_sort(F.collect_set(F.when(F.col("_anchor") == 1, F.col("family")))).alias("anchor_families"),
+        F.array_sort(F.collect_set(F.when(F.col("_addon") == 1, F.col("family")))).alias("addon_families"),
         F.sum("_revenue").cast("double").alias("revenue"),
         F.sum("_units").cast("long").alias("units"),
         F.sum("_lines").cast("long").alias("line_count"),
+        _addon_spans(),
     )
-    anchors = per.where(F.col("_has_anchor") == 1).select("receipt_id", "anchor_ts")
-    hits = _attached_receipts(el, anchors, minutes)
-    return per.join(hits, "receipt_id", "left").select(
+    return per.select(
         "receipt_id",
         "first_ts",
         "anchor_ts",
-        F.when(F.col("_has_anchor") == 1, F.coalesce("_hit", F.lit(0))).cast("int").alias("attached"),
+        F.when(F.col("_has_anchor") == 1, _attached(minutes)).alias("attached"),
         "anchor_families",
         "addon_families",
         "revenue",

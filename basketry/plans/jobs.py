@@ -21,17 +21,18 @@ from basketry.sources.tables import Tables, load_tables
 
 @dataclass(frozen=True)
 class Basket:
-    """Inputs plus the two frames nearly every report starts from."""
+    """Inputs plus the frames nearly every report starts from."""
 
     t: Tables
     el: DataFrame
+    receipts: DataFrame
     baskets: DataFrame
 
 
 def basket(spark: SparkSession, data_dir: str) -> Basket:
     t = load_tables(spark, data_dir)
     el = lines.enriched_lines(t.lines, t.products, products_key=t.path("products"))
-    return Basket(t, el, lines.anchor_baskets(el))
+    return Basket(t, el, lines.anchored_receipts(el), lines.anchor_baskets(el))
 
 
 # --- basket model -----------------------------------------------------------------
@@ -76,19 +77,19 @@ def customer_day_restaurant_rollup(spark: SparkSession, data_dir: str) -> DataFr
 def attach_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily attach rate per anchor family."""
     b = basket(spark, data_dir)
-    return gold.attach_metrics(b.el, b.baskets)
+    return gold.attach_metrics(b.receipts)
 
 
 def store_attach_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach rate per store and anchor family over the whole period."""
     b = basket(spark, data_dir)
-    return gold.store_attach_metrics(b.el, b.baskets)
+    return gold.store_attach_metrics(b.receipts)
 
 
 def fct_attach_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach rate per anchor family, dated by the anchor line's own time."""
     b = basket(spark, data_dir)
-    return gold.fct_attach_rate(b.el, b.baskets)
+    return gold.fct_attach_rate(b.receipts)
 
 
 def addon_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +118,7 @@ def restaurant_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null counts of the declared not-null columns."""
     b = basket(spark, data_dir)
-    return quality.null_checks(b.t.lines, b.t.products, gold.fct_attach_rate(b.el, b.baskets))
+    return quality.null_checks(b.t.lines, b.t.products, gold.fct_attach_rate(b.receipts))
 
 
 def unique_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +183,7 @@ def conversion_by_anchor_family(spark: SparkSession, data_dir: str) -> DataFrame
 def anchor_family_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach rate, strongest add-on family and conversion per anchor family."""
     b = basket(spark, data_dir)
-    by_family = crosssell.attach_rate_by_family(gold.attach_metrics(b.el, b.baskets))
+    by_family = crosssell.attach_rate_by_family(gold.attach_metrics(b.receipts))
     matrix = crosssell.lift_matrix_counts(b.t.lines, b.el)
     conv = restaurant.conversion_by_anchor_family(b.el, b.baskets, b.t.restaurant)
     return crosssell.anchor_family_scorecard(by_family, matrix, conv)

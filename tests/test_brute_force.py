@@ -86,6 +86,6 @@ def test_baskets_and_metrics_match_brute_force(spark, seed):
     assert got == brute_baskets(rows)
     metrics = {
         (r["anchor_family"], r["date"]): (r["anchor_receipts"], r["attached_receipts"])
-        for r in gold.attach_metrics(el, baskets).collect()
+        for r in gold.attach_metrics(lines.anchored_receipts(el)).collect()
     }
     assert metrics == brute_attach_metrics(rows)

@@ -65,7 +65,7 @@ def test_attach_window_bounds(fx):
 
 
 def test_attach_metrics_count_each_family(fx):
-    m = by(gold.attach_metrics(fx["el"], fx["baskets"]), "anchor_family", "date")
+    m = by(gold.attach_metrics(lines.anchored_receipts(fx["el"])), "anchor_family", "date")
     assert (m[("SOFAS", dt.date(2024, 1, 6))]["attached_receipts"], m[("SOFAS", dt.date(2024, 1, 6))]["anchor_receipts"]) == (2, 2)
     assert (m[("BEDS", dt.date(2024, 1, 6))]["attached_receipts"], m[("BEDS", dt.date(2024, 1, 6))]["anchor_receipts"]) == (1, 2)
     assert (m[("BEDS", dt.date(2024, 1, 8))]["attached_receipts"], m[("BEDS", dt.date(2024, 1, 8))]["anchor_receipts"]) == (0, 1)

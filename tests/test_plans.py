@@ -25,3 +25,9 @@ def test_catalog_is_the_only_broadcast_of_input_tables(spark, sf0001):
     plan = jobs.anchor_baskets(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "loyalty_members" not in plan
+
+
+@pytest.mark.parametrize("name", ["anchor_baskets", "receipt_rollup", "attach_metrics", "store_attach_metrics", "fct_attach_rate"])
+def test_lines_are_read_once(spark, sf0001, name):
+    plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().optimizedPlan().collectLeaves().toString()
+    assert plan.count("receipt_id") == 1

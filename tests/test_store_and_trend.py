@@ -16,7 +16,7 @@ def test_store_attach_metrics(spark):
     sold = [(1, 7, at(0), None, 1, 1), (1, 7, at(5), None, 3, 1), (1, 8, at(6), None, 2, 1), (2, 7, at(0), 5, 1, 1), (2, 7, at(0), 5, 1, 1), (3, 7, None, 5, 2, 1)]
     till = spark.createDataFrame(sold, "receipt_id long, store_id int, ts timestamp_ntz, loyalty_id long, product_id long, qty int")
     el = lines.enriched_lines(till, products)
-    got = gold.store_attach_metrics(el, lines.anchor_baskets(el)).collect()
+    got = gold.store_attach_metrics(lines.anchored_receipts(el)).collect()
     assert sorted(map(tuple, got)) == [(7, "BEDS", 1, 0, 0.0), (7, "SOFAS", 2, 1, 0.5), (8, "BEDS", 1, 1, 1.0)]
 
 
