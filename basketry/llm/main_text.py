@@ -2,11 +2,14 @@
 
 A page is read into a tree. For every node, the characters per tag, lowered for
 link text, give its density; a node's density sum adds those of its children.
-The subtree with the largest sum is the article, extended to its siblings that
-are at least as dense as the thinnest node on the way from the body to it.
-Where a page marks its article (``article`` or ``main``), the search stays inside.
+The block with the largest sum is the core of the article, and the thinnest node on
+the way from the body to it sets the threshold. Going down from the top, every block
+that reaches the threshold adds its own text and the block with the largest sum in it;
+headings beside them stay too. Where a page marks articles (``article`` or ``main``),
+each is searched by itself, and those that mostly hold links are teasers and left out.
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
-reader comments are left out before, by element and by class name.
+reader comments never belong to the text, by element and by class name; they count
+for the density of what surrounds them.
 
 Character references are decoded, white space inside a block becomes one space,
 and blocks are joined in page order by one line break.
@@ -41,6 +44,7 @@ BLOCKS = set("address article aside blockquote body caption dd details div dl dt
 # A new block ends an open element of these, unless a container lies between.
 CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
              "option": {"option"}}
+HEADINGS = set("h1 h2 h3 h4 h5 h6 header caption figcaption".split())
 CONTAINERS = BLOCKS - {"p", "li", "dd", "dt", "tr"}
 
 ASIDE_ELEMENTS = set("head nav footer aside form button dialog menu".split())
@@ -108,56 +112,72 @@ class Page:
                 del self.stack[depth:]
                 return
 
-    def densities(self) -> list[float]:
-        """Composite text density of every node: characters per tag, link text and link tags counting against it."""
+    def densities(self) -> tuple[list[float], list[bool]]:
+        """Composite text density of every node, link text and link tags counting against it; and whether most of its text is linked."""
         n = len(self.tag)
         chars, link_chars, tags, link_tags = [0] * n, [0] * n, [1] * n, [int(t == "a") for t in self.tag]
         link = [False] * n
         for k in range(n):
             link[k] = self.tag[k] == "a" or k > 0 and link[self.parent[k]]
         for k, text in self.texts:
-            if not self.out[k]:
-                size = len(text.strip())
-                chars[k] += size
-                link_chars[k] += size if link[k] else 0
+            size = len(text.strip())
+            chars[k] += size
+            link_chars[k] += size if link[k] else 0
         for k in range(n - 1, 0, -1):
-            if not self.out[k]:
-                for total in (chars, link_chars, tags, link_tags):
-                    total[self.parent[k]] += total[k]
+            for total in (chars, link_chars, tags, link_tags):
+                total[self.parent[k]] += total[k]
         share = link_chars[0] / max(1, chars[0])
 
         def density(k: int) -> float:
             c, lc = chars[k], link_chars[k]
-            if not c or self.out[k]:
+            if not c:
                 return 0.0
             base = log(c / max(1, c - lc) * lc + share * c + e)
             return c / tags[k] * log(max(1.0, c / max(1, lc) * tags[k] / max(1, link_tags[k]))) / max(1.0, log(base + e - 1))
 
-        return [density(k) for k in range(n)]
-
-    def article_nodes(self) -> set[int]:
-        """Roots of the subtrees that hold the article."""
-        density = self.densities()
-        sums = [0.0] * len(density)
-        for k in range(1, len(density)):
-            sums[self.parent[k]] += density[k]
-        marked = [k for k, t in enumerate(self.tag) if t in ("article", "main") and not self.out[k] and density[k]]
-        if marked:  # the outermost marked element with the densest content
-            outer = [k for k in marked if not self.article[self.parent[k]]]
-            return {max(outer or marked, key=lambda k: (sums[k] + density[k], -k))}
-        best = max((k for k in range(len(density)) if not self.out[k]), key=lambda k: (sums[k], -k))
-        path, k = [density[best]], best
-        while k and self.tag[k] != "body":
-            k = self.parent[k]
-            path.append(density[k])
-        threshold = min(path)
-        return {best} | {k for k in range(1, len(density)) if self.parent[k] == self.parent[best] and best and density[k] >= threshold > 0}
+        return [density(k) for k in range(n)], [2 * lc > c for c, lc in zip(chars, link_chars)]
+
+    def article_nodes(self) -> list[bool]:
+        """For every node whether its own text belongs to the article."""
+        density, linked = self.densities()
+        n = len(density)
+        sums = [0.0] * n
+        for k in range(n - 1, 0, -1):  # bold words and the like are part of their block, not blocks to choose
+            if not self.out[k]:
+                sums[self.parent[k]] += density[k] if self.tag[k] in BLOCKS else sums[k]
+        core = list(range(n))  # the block with the largest sum in each subtree, the outer one of equals
+        for k in range(n - 1, 0, -1):
+            up = self.parent[k]
+            if not self.out[k] and self.tag[core[k]] in BLOCKS and sums[core[k]] >= sums[core[up]] and sums[core[k]] > sums[up]:
+                core[up] = core[k]
+        marked = [k for k in range(n) if self.article[k] and not self.article[self.parent[k]] and not self.out[k] and density[k]]
+        tops = [k for k in marked if not linked[k]] or marked or [0]
+        threshold: dict[int, float] = {}
+        for top in tops:
+            k = core[top]
+            threshold[top] = density[k]
+            while k and self.tag[k] != "body":
+                k = self.parent[k]
+                threshold[top] = min(threshold[top], density[k])
+        least: list[float | None] = [None] * n  # threshold of the search that reached the node
+        whole, cores = [False] * n, set()
+        for k in range(n):
+            up = self.parent[k]
+            if self.out[k]:
+                continue
+            if k in threshold:
+                least[k] = threshold[k]
+            elif k and least[up] is not None and (whole[up] or self.tag[k] not in BLOCKS or self.tag[k] in HEADINGS or density[k] >= least[up]):
+                least[k] = least[up]
+            if least[k] is not None:
+                cores.add(core[k])
+                whole[k] = k in cores or k > 0 and whole[up]
+        return [t is not None for t in least]
 
     def text(self) -> str:
-        chosen, inside, block = self.article_nodes(), [False] * len(self.tag), [0] * len(self.tag)
+        inside, block = self.article_nodes(), [0] * len(self.tag)
         for k in range(len(self.tag)):
             up = self.parent[k]
-            inside[k] = not self.out[k] and (k in chosen or k > 0 and inside[up])
             block[k] = k if self.tag[k] in BLOCKS or not k else block[up]
         blocks: list[list[str]] = []
         last = None

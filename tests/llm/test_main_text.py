@@ -25,6 +25,15 @@ def test_pages(html, want):
     assert main_text(html) == want
 
 
+def test_several_articles_and_thin_parts_of_one():
+    teaser = "<article><a href='/x'>Another story to read</a></article>"
+    assert main_text(f"<nav>{MENU}</nav><article><p>{STORY}</p><p>{STORY}</p></article><article><p>Short one.</p></article>{teaser}") == (
+        f"{STORY}\n{STORY}\nShort one.")
+    assert main_text(f"<article><p><b>{STORY * 9}</b></p><p>Yes.</p></article>") == f"{STORY * 9}\nYes."
+    page = f"<nav>{MENU}</nav><article><h1>T</h1><div><p>{STORY}</p><p>{STORY}</p><p>Yes.</p></div><div>{MENU}</div><p>{STORY}</p></article>"
+    assert main_text(page) == f"T\n{STORY}\n{STORY}\nYes.\n{STORY}"
+
+
 def test_rows_keep_their_columns(spark):
     df = spark.createDataFrame([(1, "<p>é😀</p>", "u"), (1, "<p>é😀</p>", "u"), (2, None, None)], "page_id long, html string, text string")
     got = extract_main_text(df, "html", df.page_id, df.text.alias("url"))
