@@ -9,7 +9,9 @@ headings beside them stay too. Where a page marks articles (``article`` or ``mai
 each is searched by itself, and those that mostly hold links are teasers and left out.
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
 reader comments never belong to the text, by element and by class name; they count
-for the density of what surrounds them.
+for the density of what surrounds them. A form, or an element with such a class name,
+that holds an article or most of the page's unlinked text is a wrapper and stays,
+unless it is named for comments or related stories, which are often marked as articles.
 
 Character references are decoded, white space inside a block becomes one space,
 and blocks are joined in page order by one line break.
@@ -52,24 +54,42 @@ ASIDE_NAMES = set("ad ads adv advert adverts advertisement advertising sponsor s
                   "banner menu nav navbar navigation breadcrumb breadcrumbs sidebar aside complementary footer contentinfo comment comments "
                   "respond disqus reply replies share sharing social related recommended newsletter subscribe signup login search popup modal "
                   "overlay widget toolbar pagination pager copyright".split())
+# These hold the articles of others, however long.
+OTHERS_NAMES = set("comment comments respond disqus reply replies related recommended".split())
+# Words that say where or how, not what: "left-sidebar" and "comment-list" name an aside, "no-sidebar" and "has-banner" a layout.
+PLACE_NAMES = set("site page main top bottom left right primary secondary first second list box bar area block section container wrap wrapper "
+                  "inner outer slot unit item items links posts stories articles icons buttons text form header".split())
 # Only outside the article: an article's own header holds its title.
 PAGE_HEADER = {"header", "masthead", "topbar"}
 
 
-def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in ASIDE_ELEMENTS or tag == "header" and not in_article:
-        return True
+# An element is text, an aside unless it wraps the article, or an aside in any case.
+TEXT, PERHAPS_ASIDE, ASIDE = range(3)
+
+
+def _kind(tag: str, attributes: str, in_article: bool) -> int:
+    if tag != "form" and tag in ASIDE_ELEMENTS or tag == "header" and not in_article:
+        return ASIDE
+    kind = PERHAPS_ASIDE if tag == "form" else TEXT
     if tag in ("article", "main", "body", "html") or "=" not in attributes:
-        return False
-    names = {part for found in NAMES.findall(attributes) for part in re.split(r"[\s_-]+", "".join(found).lower())}
-    return bool(names & ASIDE_NAMES) or not in_article and bool(names & PAGE_HEADER)
+        return kind
+    for name in " ".join("".join(found) for found in NAMES.findall(attributes)).lower().split():
+        parts = {part for part in re.split(r"[_-]+|\d+", name) if part}
+        what = parts - PLACE_NAMES
+        if what and what <= ASIDE_NAMES:
+            if what & OTHERS_NAMES:
+                return ASIDE
+            kind = PERHAPS_ASIDE
+        elif not in_article and parts & PAGE_HEADER and not what - PAGE_HEADER:
+            kind = PERHAPS_ASIDE
+    return kind
 
 
 class Page:
     """Tree of a page: per node its parent, tag, and whether it is left out; texts in page order with their node."""
 
     def __init__(self, html: str):
-        self.parent, self.tag, self.out, self.article = [0], ["html"], [False], [False]
+        self.parent, self.tag, self.kind, self.article = [0], ["html"], [TEXT], [False]
         self.texts: list[tuple[int, str]] = []
         self.stack = [0]
         at = 0
@@ -81,6 +101,7 @@ class Page:
                 self._close(m[3].lower()) if m[2] else self._open(m[3].lower(), m[4])
         if at < len(html):
             self._text(html[at:])
+        self.out = self._left_out()
 
     def _text(self, text: str) -> None:
         self.texts.append((self.stack[-1], unescape(text)))
@@ -97,7 +118,7 @@ class Page:
         inside = self.article[up]
         self.parent.append(up)
         self.tag.append(tag)
-        self.out.append(self.out[up] or _is_aside(tag, attributes, inside))
+        self.kind.append(_kind(tag, attributes, inside))
         self.article.append(inside or tag in ("article", "main"))
         if tag not in VOID and not attributes.endswith("/"):
             self.stack.append(len(self.tag) - 1)
@@ -112,6 +133,25 @@ class Page:
                 del self.stack[depth:]
                 return
 
+    def _left_out(self) -> list[bool]:
+        """For every node whether it lies in an aside; one that wraps an article or most of the unlinked text is none."""
+        n = len(self.tag)
+        out, link, plain, holds = [False] * n, [False] * n, [0] * n, [False] * n
+        for k in range(1, n):
+            up = self.parent[k]
+            out[k] = out[up] or self.kind[k] == ASIDE
+            link[k] = link[up] or self.tag[k] == "a"
+        for k, text in self.texts:
+            if not out[k] and not link[k]:
+                plain[k] += len(text.strip())
+        for k in range(n - 1, 0, -1):
+            if not out[k]:
+                plain[self.parent[k]] += plain[k]
+                holds[self.parent[k]] |= holds[k] or self.tag[k] in ("article", "main")
+        for k in range(1, n):
+            out[k] |= out[self.parent[k]] or self.kind[k] == PERHAPS_ASIDE and not holds[k] and 2 * plain[k] <= plain[0]
+        return out
+
     def densities(self) -> tuple[list[float], list[bool]]:
         """Composite text density of every node, link text and link tags counting against it; and whether most of its text is linked."""
         n = len(self.tag)

@@ -34,6 +34,17 @@ def test_several_articles_and_thin_parts_of_one():
     assert main_text(page) == f"T\n{STORY}\n{STORY}\nYes.\n{STORY}"
 
 
+@pytest.mark.parametrize("wrapper", ["div class='content no-sidebar'", "div class='page has-banner'", "div class='sidebar'", "div id=widget", "form"])
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_wrappers_named_like_asides_keep_the_article(wrapper, inner):
+    page = f"<body><{wrapper}><div class='left-sidebar'>Aside</div><{inner}><p>{STORY}</p><p>{STORY}</p></{inner}></{wrapper.split()[0]}>"
+    assert main_text(f"{page}<div id='comments' class='comment-list'><article>{STORY * 9}</article></div></body>") == f"{STORY}\n{STORY}"
+
+
+def test_layout_names_inside_an_article():
+    assert main_text(f"<article><p>{STORY}</p><div class='no-sidebar'>Kept</div><div class='share-buttons'>Share</div></article>") == f"{STORY}\nKept"
+
+
 def test_rows_keep_their_columns(spark):
     df = spark.createDataFrame([(1, "<p>é😀</p>", "u"), (1, "<p>é😀</p>", "u"), (2, None, None)], "page_id long, html string, text string")
     got = extract_main_text(df, "html", df.page_id, df.text.alias("url"))
