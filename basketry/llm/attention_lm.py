@@ -37,7 +37,7 @@ from basketry.llm.common import slices, text_bytes, written
 from basketry.llm.subwords import gather, word_encoder
 from basketry.llm.token_store import with_end
 
-CLASSES, ALONE, WIDTH, WINDOW = 256, 192, 16, 32
+CLASSES, ALONE, WIDTH, WINDOW = 256, 192, 32, 64
 # The word before is known by itself if it is among the most frequent, else by its group of rare ones.
 CONTEXTS = 2048
 # Pairs of neighbouring subwords whose counts the model keeps, the most frequent first.
@@ -160,7 +160,7 @@ def train(weights: dict[str, np.ndarray], vocabulary: Vocabulary, windows: Itera
     return weights
 
 
-def log_probabilities(weights: dict[str, np.ndarray], vocabulary: Vocabulary, ids: np.ndarray, counts: np.ndarray, batch: int = 128) -> np.ndarray:
+def log_probabilities(weights: dict[str, np.ndarray], vocabulary: Vocabulary, ids: np.ndarray, counts: np.ndarray, batch: int = 64) -> np.ndarray:
     """Natural logarithm of each subword's probability after those before it in its text; texts lie one after the other."""
     half = WINDOW // 2
     out, end = np.empty(len(ids), np.float32), vocabulary.size - 1

@@ -35,6 +35,16 @@ def test_next_tokens_add_up_to_one_wherever_a_window_begins():
         assert np.allclose(each[:, :-1], each[0, :-1], atol=1e-3)  # later tokens don't change earlier scores
 
 
+def test_a_token_depends_on_the_33_before_it():
+    model = small_model()
+    ids = np.random.default_rng(3).integers(0, model.vocabulary.size - 1, 128)
+    for at in (64, 95, 100):
+        other = ids.copy()
+        other[at - 33] = (ids[at - 33] + 1 + np.flatnonzero(model.vocabulary.group[(ids[at - 33] + 1 + np.arange(99)) % 299] != model.vocabulary.group[ids[at - 33]])[0]) % 299
+        a, b = (lm.log_probabilities(model.weights, model.vocabulary, x, np.array([128]))[at] for x in (ids, other))
+        assert abs(a - b) > 1e-5
+
+
 def test_gradients():
     model, rng = small_model(), np.random.default_rng(2)
     x, y = rng.integers(0, lm.CLASSES, (2, 3, lm.WINDOW))
