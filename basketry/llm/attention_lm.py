@@ -7,9 +7,9 @@ self-attention over the words before; the subword's share of its class comes
 from the corpus counts too. Its probabilities add up to one over all texts, the
 end of a text included.
 
-Training is data-parallel: every task takes a window from each of its training
-documents, runs gradient steps from the same start, and Spark averages the
-weights. For scoring, a text is cut into overlapping windows: the first half of
+Training is data-parallel: every task cuts its training documents into consecutive
+windows, runs gradient steps over all of them from the same start, and Spark
+averages the weights. For scoring, a text is cut into overlapping windows: the first half of
 a window is context only, so every token is scored once, with a batch of masked
 attention for many windows at a time.
 
@@ -125,14 +125,17 @@ def attended(weights: dict[str, np.ndarray], x: np.ndarray, first: int) -> np.nd
     return seen[..., :-1] / seen[..., -1:]
 
 
-def gradients(weights: dict[str, np.ndarray], prior: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
-    """Mean loss in nats of the next classes ``y`` after ``x``, given their ``prior`` logits, and its gradients."""
+def gradients(weights: dict[str, np.ndarray], prior: np.ndarray, x: np.ndarray, y: np.ndarray,
+              real: np.ndarray | None = None) -> tuple[float, dict[str, np.ndarray]]:
+    """Mean loss in nats of the next classes ``y`` after ``x``, given their ``prior`` logits, and its gradients; over the ``real`` places, if given."""
     share, seen = attend(weights, x, 0)
     p = softmax(prior + seen @ weights["out"])
     n = x.size
-    loss = -np.log(np.take_along_axis(p, y[..., None], 2)).mean()
-    np.put_along_axis(p, y[..., None], np.take_along_axis(p, y[..., None], 2) - 1, 2)
-    p /= n
+    real = np.ones(x.shape, bool) if real is None else real
+    picked = np.take_along_axis(p, y[..., None], 2)
+    loss = -np.log(np.maximum(picked[real], 1e-30)).mean()
+    np.put_along_axis(p, y[..., None], picked - 1, 2)
+    p *= (real / p.dtype.type(real.sum())).astype(p.dtype)[..., None]
     d_seen = p @ weights["out"].T
     d_share = d_seen @ weights["value"][x].transpose(0, 2, 1)
     d_scores = share * (d_share - (d_share * share).sum(axis=2, keepdims=True))
@@ -147,13 +150,22 @@ def gradients(weights: dict[str, np.ndarray], prior: np.ndarray, x: np.ndarray,
     return float(loss), found
 
 
-def train(weights: dict[str, np.ndarray], vocabulary: Vocabulary, windows: Iterator[np.ndarray], rate: float = 0.05) -> dict[str, np.ndarray]:
-    """Gradient steps with per-weight rates, one for each batch of windows (rows of ``WINDOW`` + 1 ids)."""
+def training_windows(ids: np.ndarray, counts: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of ``WINDOW`` + 1 ids, in which every token of every text follows the one before it once; and which places are real, not filled up."""
+    pieces = -(-counts // WINDOW)
+    stop, floor = np.repeat(np.cumsum(counts), pieces)[:, None], np.repeat(np.cumsum(counts) - counts, pieces)[:, None]
+    at = floor + WINDOW * gather(np.zeros(len(counts), np.int64), pieces)[:, None] + np.arange(-1, WINDOW)
+    return np.where((at >= floor) & (at < stop), ids[np.clip(at, 0, len(ids) - 1)], end), at[:, 1:] < stop
+
+
+def train(weights: dict[str, np.ndarray], vocabulary: Vocabulary, windows: Iterator[tuple[np.ndarray, np.ndarray]],
+          rate: float = 0.05) -> dict[str, np.ndarray]:
+    """Gradient steps with per-weight rates, one for each batch of ``training_windows``."""
     weights = {k: v.copy() for k, v in weights.items()}
     past = {k: np.full_like(v, 1e-8) for k, v in weights.items()}
-    for batch in windows:
+    for batch, real in windows:
         classes = vocabulary.group[batch]
-        _, found = gradients(weights, vocabulary.bigrams[vocabulary.context[batch[:, :-1]]], classes[:, :-1], classes[:, 1:])
+        _, found = gradients(weights, vocabulary.bigrams[vocabulary.context[batch[:, :-1]]], classes[:, :-1], classes[:, 1:], real)
         for k, g in found.items():
             past[k] += g * g
             weights[k] -= np.float32(rate) * g / np.sqrt(past[k])
@@ -246,21 +258,20 @@ def learn(texts: DataFrame, size: int, batch: int = 32) -> AttentionModel:
     vocabulary.learn_pairs(pairs.column("code").to_numpy(), pairs.column("n").to_numpy())
     start = start_weights()
 
-    def windows(batches: Iterator[pa.RecordBatch], done: list[int]) -> Iterator[np.ndarray]:
-        rng, held = np.random.default_rng(5), np.zeros((0, WINDOW + 1), np.int64)
-        for part in slices(batches, "ids"):
-            ids, counts = _ids(part.column("ids"))
-            room = np.maximum(counts - WINDOW, 1)
-            begin = np.cumsum(counts) - counts + (rng.random(len(counts)) * room).astype(np.int64)
-            begin = begin[(counts > 1) & (begin + WINDOW < len(ids))]  # a short text's window runs on into the next text
-            held = np.concatenate([held, ids[begin[:, None] + np.arange(WINDOW + 1)]])
-            while len(held) >= batch:
+    def windows(batches: Iterator[pa.RecordBatch], done: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        rng, held, real = np.random.default_rng(5), np.zeros((0, WINDOW + 1), np.int64), np.zeros((0, WINDOW), bool)
+        for part in slices(batches, "ids", 1_000_000):
+            more, places = training_windows(*_ids(part.column("ids")), size - 1)
+            order = rng.permutation(len(more))  # a step sees windows of many texts
+            held, real = np.concatenate([held, more[order]]), np.concatenate([real, places[order]])
+            whole = len(held) - len(held) % batch
+            for k in range(0, whole, batch):
                 done[0] += 1
-                yield held[:batch]
-                held = held[batch:]
+                yield held[k:k + batch], real[k:k + batch]
+            held, real = held[whole:], real[whole:]
         if len(held):
             done[0] += 1
-            yield held
+            yield held, real
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done = [0]

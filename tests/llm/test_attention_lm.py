@@ -61,6 +61,15 @@ def test_gradients():
         assert (losses[0] - losses[1]) / 2e-4 == pytest.approx(g[at], rel=0.02, abs=1e-6)
 
 
+def test_training_sees_every_token_after_the_one_before():
+    counts, end = np.array([1, lm.WINDOW, lm.WINDOW + 1, 5 * lm.WINDOW + 7]), 999
+    ids = np.arange(counts.sum())
+    ids[np.cumsum(counts) - 1] = end
+    rows, real = lm.training_windows(ids, counts, end)
+    assert np.array_equal(rows[:, 1:][real], ids)
+    assert np.array_equal(rows[:, :-1][real], np.roll(ids, 1))
+
+
 @pytest.mark.parametrize("common", [200_000, 3])
 def test_scores_and_baseline(spark, monkeypatch, common):
     monkeypatch.setattr(lm, "COMMON_WORDS", common)
