@@ -40,8 +40,8 @@ from basketry.llm.token_store import with_end
 CLASSES, ALONE, WIDTH, WINDOW = 256, 192, 32, 64
 # The word before is known by itself if it is among the most frequent, else by its group of rare ones.
 CONTEXTS = 2048
-# Pairs of neighbouring subwords whose counts the model keeps, the most frequent first.
-MAX_PAIRS = 1_000_000
+# The most frequent pairs of neighbouring subwords, whose counts every task holds; the counts of all others are joined.
+COMMON_PAIRS = 1_000_000
 # The most frequent words, whose counts every task holds; the counts of all others are joined.
 COMMON_WORDS = 200_000
 END_WORD = ""
@@ -69,14 +69,26 @@ class Vocabulary:
         self.group, self.context = grouped(counts, CLASSES, ALONE), grouped(counts, CONTEXTS, CONTEXTS - 64)
         self.share = (counts + 1.0) / np.bincount(self.group, counts + 1.0, CLASSES)[self.group]
 
-    def learn_pairs(self, code: np.ndarray, n: np.ndarray) -> None:
-        """From the counts ``n`` of pairs, coded as context group times ``size`` plus subword id, ascending."""
+    def cells(self, code: np.ndarray) -> np.ndarray:
+        """Context group and class of pairs, as one number."""
         before, after = np.divmod(code, self.size)
-        seen = np.bincount(before * CLASSES + self.group[after], n, CONTEXTS * CLASSES).reshape(CONTEXTS, CLASSES)
+        return before * CLASSES + self.group[after]
+
+    def learn_pairs(self, code: np.ndarray, n: np.ndarray) -> None:
+        """From the counts ``n`` of all pairs, coded as context group times ``size`` plus subword id, ascending."""
+        self.learn_classes(self.cells(code), n)
+        self.keep_pairs(code, n)
+
+    def learn_classes(self, cell: np.ndarray, n: np.ndarray) -> None:
+        """From the counts ``n`` of all pairs by their ``cells``."""
+        seen = np.bincount(cell, n, CONTEXTS * CLASSES).reshape(CONTEXTS, CLASSES)
         single = (seen.sum(axis=0) + 1) / (seen.sum() + CLASSES)
         self.bigrams = np.log((seen + 5 * single) / (seen.sum(axis=1, keepdims=True) + 5)).astype(np.float32)
         self.seen = seen
-        rare = self.group[after] >= ALONE
+
+    def keep_pairs(self, code: np.ndarray, n: np.ndarray) -> None:
+        """Hold the counts of these pairs, ascending; those whose subword has a class of its own need none."""
+        rare = self.group[code % self.size] >= ALONE
         self.pairs, self.pair_counts = np.append(code[rare], 1 << 62), np.append(n[rare], 0.0)
 
     def log_share(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -90,6 +102,18 @@ class Vocabulary:
         out[rare] = np.log((n + 5 * self.share[ids]) / (self.seen[before, self.group[ids]] + 5))
         return out
 
+    def gain(self, code: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """What a pair's count adds to the logarithm to base 10 of its probability, against a pair never seen."""
+        return np.log10(n / (5 * self.share[code % self.size]) + 1)
+
+    def others(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs in the texts that ``log_share`` takes for unseen, and how many each text has."""
+        before, begin = np.roll(self.context[ids], 1), np.cumsum(counts) - counts
+        before[begin] = self.context[self.size - 1]
+        code = before * self.size + ids
+        at = np.flatnonzero((self.group[ids] >= ALONE) & (self.pairs[np.searchsorted(self.pairs, code)] != code))
+        return code[at], np.diff(np.searchsorted(at, np.append(begin, len(ids))))
+
 
 def start_weights(seed: int = 11) -> dict[str, np.ndarray]:
     rng = np.random.default_rng(seed)
@@ -246,16 +270,34 @@ class AttentionModel:
         return np.add.reduceat(each.astype(np.float64), np.cumsum(counts) - counts) / np.log(10)
 
 
-def learn(texts: DataFrame, size: int, batch: int = 32) -> AttentionModel:
-    """Counts and weights from all encoded texts that aren't held out; ``size`` is the number of subword ids."""
+def learn(texts: DataFrame, size: int, batch: int = 32) -> tuple[AttentionModel, DataFrame | None]:
+    """Counts and weights from all encoded texts that aren't held out; ``size`` is the number of subword ids.
+
+    With it ``code`` and ``gain`` of the pairs, if there are more than the model holds.
+    """
     training = texts.where("not held_out")
     found, counts = _counted(training, lambda ids: ids).toArrow(), np.zeros(size)
     counts[found.column("code").to_numpy()] = found.column("n").to_numpy()
     vocabulary = Vocabulary(counts)
     # Texts are counted one after the other, so that a text follows the end of another.
-    pairs = _counted(training, lambda ids: np.roll(vocabulary.context[ids], 1) * size + ids)
-    pairs = pairs.orderBy(F.desc("n"), "code").limit(MAX_PAIRS).toArrow().sort_by("code")
-    vocabulary.learn_pairs(pairs.column("code").to_numpy(), pairs.column("n").to_numpy())
+    pairs = written(_counted(training, lambda ids: np.roll(vocabulary.context[ids], 1) * size + ids), "subword-pairs")
+
+    def by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            yield pa.RecordBatch.from_pydict({"cell": vocabulary.cells(part.column("code").to_numpy()), "n": part.column("n")})
+
+    def with_gain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            code, n = part.column("code").to_numpy(), part.column("n").to_numpy()
+            rare = vocabulary.group[code % size] >= ALONE
+            yield pa.RecordBatch.from_pydict({"code": code[rare], "n": n[rare], "gain": vocabulary.gain(code[rare], n[rare])})
+
+    cells = pairs.mapInArrow(by_cell, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    rare = pairs.mapInArrow(with_gain, "code long, n long, gain double")
+    common = rare.select("code", "n").orderBy(F.desc("n"), "code").limit(COMMON_PAIRS).toArrow().sort_by("code")
+    others = written(rare.select("code", "gain"), "pair-gains") if common.num_rows == COMMON_PAIRS else None
+    vocabulary.learn_classes(cells.column("cell").to_numpy(), cells.column("n").to_numpy())
+    vocabulary.keep_pairs(common.column("code").to_numpy(), common.column("n").to_numpy())
     start = start_weights()
 
     def windows(batches: Iterator[pa.RecordBatch], done: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -284,7 +326,7 @@ def learn(texts: DataFrame, size: int, batch: int = 32) -> AttentionModel:
     if len(mean):
         cuts = np.cumsum([w.size for w in start.values()])[:-1]
         start = {k: m.reshape(w.shape) for (k, w), m in zip(start.items(), np.split(mean, cuts))}
-    return AttentionModel(vocabulary, start)
+    return AttentionModel(vocabulary, start), others
 
 
 # --- the baseline -------------------------------------------------------------------
@@ -355,13 +397,25 @@ def baseline(docs: DataFrame, held_out: Column, id_col: str, text_col: str) -> D
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", tokenizer_file: str | None = None) -> DataFrame:
     """Model and baseline scores of every text, learned from the rows that aren't held out."""
     texts = encoded(docs, held_out, id_col, text_col, tokenizer_file)
-    model = learn(texts, word_encoder(tokenizer_file).tokenizer.get_vocab_size() + 1)
+    model, others = learn(texts, word_encoder(tokenizer_file).tokenizer.get_vocab_size() + 1)
+
+    complete = others is None
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "ids", 1_000_000):
-            yield pa.RecordBatch.from_arrays([part.column("id"), part.column("held_out"), pa.array(model.score(*_ids(part.column("ids"))))],
-                                             names=["id", "held_out", "score"])
-
-    scores = texts.mapInArrow(score, f"id {texts.schema['id'].dataType.simpleString()}, held_out boolean, score double")
+            ids, counts = _ids(part.column("ids"))
+            columns = {"id": part.column("id"), "held_out": part.column("held_out"), "score": pa.array(model.score(ids, counts))}
+            if not complete:
+                codes, n = model.vocabulary.others(ids, counts)
+                columns["codes"] = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n)).astype(np.int32)), pa.array(codes))
+            yield pa.RecordBatch.from_pydict(columns)
+
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, held_out boolean, score double"
+    if complete:
+        scores = texts.mapInArrow(score, schema)
+    else:
+        found = written(texts.mapInArrow(score, f"{schema}, codes array<long>").withColumn("row", F.monotonically_increasing_id()), "common-pairs")
+        more = found.select("row", F.explode("codes").alias("code")).join(others, "code").groupBy("row").agg(F.sum("gain").alias("more"))
+        scores = found.join(more, "row", "left").select("id", "held_out", (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"))
     plain = baseline(docs, held_out, id_col, text_col)
     return scores.join(plain, "id").select(F.col("id").alias(id_col), "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -89,3 +89,15 @@ def test_scores_and_baseline(spark, monkeypatch, common):
     nothing = lm.score_texts(docs, F.lit(True)).collect()
     assert len(nothing) == len(rows) and all(r.n_known == 0 and np.isfinite(r.score) for r in nothing)
     assert lm.score_texts(docs.limit(0), F.lit(False)).count() == 0
+
+
+def test_scores_do_not_depend_on_how_many_pairs_a_task_holds(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    words = ["".join(rng.choice(list("abcdefghijklmnop"), 5)) for _ in range(300)]
+    rows = [(k, " ".join(rng.choice(words, 60))) for k in range(60)] + [(60, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = []
+    for common in (1_000_000, 5):
+        monkeypatch.setattr(lm, "COMMON_PAIRS", common)
+        found.append({r.doc_id: r.score for r in lm.score_texts(docs, F.col("doc_id") % 7 == 2).collect()})
+    assert found[1] == pytest.approx(found[0], abs=1e-4)
