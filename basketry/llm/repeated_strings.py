@@ -11,7 +11,9 @@ of starts with two hashes, that of the anchor and that of all bytes that the run
 covers. Runs whose anchor is unique hold nothing repeated; runs whose whole bytes
 occur again are repeated throughout. Only the rest, at the edges of repeated
 passages, send their bytes: they meet at the task of their anchor, which sorts the
-suffixes from every start and compares neighbours byte for byte.
+suffixes from every start and compares neighbours byte for byte. Where very many
+different runs share an anchor, as after a passage that half the corpus holds, no task
+gathers them: each start sends a 128-bit digest of its string, and digests are counted.
 
 Defined cases: null and empty texts, and texts shorter than a string, lose
 nothing; ids should be unique, and rows that repeat an id share their removed
@@ -37,6 +39,8 @@ _PLACE = np.uint64((1 << 24) - 1)
 _BYTES = np.random.default_rng(1).integers(0, 1 << 63, 256, dtype=np.uint64)
 # Edge runs whose suffixes are sorted together.
 BATCH_RUNS = 20_000
+# Different runs of one anchor that a task may gather; the starts of more are counted by digest.
+MANY_RUNS = 1_000
 
 
 def _mix(h: np.ndarray) -> np.ndarray:
@@ -117,6 +121,18 @@ def _send_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                    "covered": pa.array([text[e["start"]:e["start"] + e["n"] + LENGTH - 1] for e in edges], pa.binary())})
 
 
+def _send_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            text = row["text"].encode()
+            starts = sorted({s for e in row["edges"] for s in range(e["start"], e["start"] + e["n"])})
+            for k in range(0, len(starts), 100_000):
+                part = starts[k:k + 100_000]
+                yield pa.RecordBatch.from_pydict({
+                    "id": pa.array([row["id"]] * len(part), batch.schema.field("id").type), "start": pa.array(part, pa.int32()),
+                    "digest": pa.array([hashlib.blake2b(text[s:s + LENGTH], digest_size=16).digest() for s in part], pa.binary())})
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
 
@@ -170,13 +186,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shared = written(found.groupBy("anchor").count().where("count > 1").select("anchor"), "shared-anchors")
     repeated = written(found.join(shared, "anchor"), "repeated-runs")
     kinds = repeated.groupBy("anchor", "whole").agg(F.count("*").alias("times"), F.min(F.struct("id", "start")).alias("first"))
-    mixed = kinds.groupBy("anchor").agg((F.count("*") > 1).alias("mixed"))
+    mixed = kinds.groupBy("anchor").agg((F.count("*") > 1).alias("mixed"), (F.count("*") > MANY_RUNS).alias("many"))
     placed = written(repeated.join(kinds, ["anchor", "whole"]).join(mixed, "anchor"), "placed-runs")
     # One run stands for all whose bytes are equal.
-    edges = placed.where(F.col("mixed") & (F.col("first") == F.struct("id", "start"))).groupBy("id").agg(
-        F.collect_list(F.struct("start", "n", "at", "anchor")).alias("edges"))
-    sent = texts.join(edges, "id").mapInArrow(_send_bytes, f"id {ids}, start int, n int, at int, anchor long, covered binary")
+    first = placed.where(F.col("mixed") & (F.col("first") == F.struct("id", "start")))
+    few, many = (first.where(which).groupBy("id").agg(F.collect_list(F.struct("start", "n", "at", "anchor")).alias("edges"))
+                 for which in (~F.col("many"), F.col("many")))
+    sent = texts.join(few, "id").mapInArrow(_send_bytes, f"id {ids}, start int, n int, at int, anchor long, covered binary")
     partly = sent.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare, f"id {ids}, start int, n int")
+    digests = written(texts.join(many, "id").mapInArrow(_send_digests, f"id {ids}, start int, digest binary"), "digests")
+    twice = digests.groupBy("digest").count().where("count > 1").select("digest")
+    partly = partly.union(digests.join(twice, "digest").select("id", "start", F.lit(1).alias("n")))
     spans = placed.where("times > 1").select("id", "start", "n").union(partly).groupBy("id").agg(
         F.collect_list(F.struct("start", "n")).alias("spans"))
     return texts.join(spans, "id", "left").mapInArrow(

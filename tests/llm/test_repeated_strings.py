@@ -25,9 +25,10 @@ def plain(texts: list[str | None]) -> list[tuple[int, int, int, str]]:
     return out
 
 
-@pytest.mark.parametrize("batch_runs", [20_000, 3])
-def test_equals_plain_search(spark, monkeypatch, batch_runs):
+@pytest.mark.parametrize("batch_runs, many_runs", [(20_000, 1_000), (3, 1_000), (20_000, 3), (20_000, 1)])
+def test_equals_plain_search(spark, monkeypatch, batch_runs, many_runs):
     monkeypatch.setattr(rs, "BATCH_RUNS", batch_runs)
+    monkeypatch.setattr(rs, "MANY_RUNS", many_runs)
     rng = np.random.default_rng(4)
     new = lambda n: "".join(rng.choice(list("abcdefgh é\n"), n))
     a, b, line = new(700), new(260), new(150)
