@@ -9,12 +9,14 @@ from basketry.llm import (
     attention_lm,
     credentials,
     decontamination,
+    divergence,
     exact_dedup,
     language_id,
     main_text,
     packing,
     repeated_strings,
     simhash,
+    token_counts,
     token_store,
 )
 from basketry.llm.common import shared_folder
@@ -82,3 +84,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def long_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the strings of 200 bytes that occur more than once."""
     return repeated_strings.remove_repeats(documents(spark, data_dir)).drop("kept")
+
+
+def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 512 tokens."""
+    return token_counts.count_tokens(documents(spark, data_dir), limit=512)
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the typical terms of each."""
+    return divergence.source_divergence(documents(spark, data_dir))
