@@ -42,32 +42,34 @@ LOWER[65:91] += 32
 COUNTED_BYTES = 8_000_000
 
 
-def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences (``n``) and documents (``docs``) of every term of each group, slice by slice."""
-    for part in slices(batches, limit=COUNTED_BYTES):
-        flat, offsets = text_bytes(part.column("text"))
-        letter, edge = LETTER[flat], np.zeros(len(flat) + 1, bool)
-        edge[offsets] = True
-        starts, ends = letter.copy(), letter.copy()
-        starts[1:] &= ~letter[:-1] | edge[1:-1]
-        ends[:-1] &= ~letter[1:] | edge[1:-1]
-        starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-        if not len(starts):
-            continue
-        bounds = np.concatenate([[0], np.cumsum(ends - starts)])
-        terms = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(LOWER[flat[letter]])).dictionary_encode()
-        width = len(terms.dictionary)
-        doc = np.searchsorted(offsets, starts, side="right") - 1
-        each, n = np.unique(doc * width + terms.indices.to_numpy(), return_counts=True)
-        langs, sources = (part.column(c).dictionary_encode() for c in ("lang", "source"))
-        group = langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
-        found, where = np.unique(group[each // width] * width + each % width, return_inverse=True)
-        group = found // width
-        yield pa.RecordBatch.from_pydict({
-            "lang": langs.dictionary.take(pa.array(group // len(sources.dictionary))),
-            "source": sources.dictionary.take(pa.array(group % len(sources.dictionary))),
-            "term": terms.dictionary.take(pa.array(found % width)).cast(pa.string()),
-            "n": np.bincount(where, n).astype(np.int64), "docs": np.bincount(where)})
+def _counter(groups: dict[tuple[str, str], int]):
+    """Counts the terms of documents; ``groups`` numbers the pairs of language and source."""
+
+    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Occurrences (``n``) and documents (``docs``) of every term of each group, slice by slice."""
+        for part in slices(batches, limit=COUNTED_BYTES):
+            flat, offsets = text_bytes(part.column("text"))
+            letter, edge = LETTER[flat], np.zeros(len(flat) + 1, bool)
+            edge[offsets] = True
+            starts, ends = letter.copy(), letter.copy()
+            starts[1:] &= ~letter[:-1] | edge[1:-1]
+            ends[:-1] &= ~letter[1:] | edge[1:-1]
+            starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
+            if not len(starts):
+                continue
+            bounds = np.concatenate([[0], np.cumsum(ends - starts)])
+            terms = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(LOWER[flat[letter]])).dictionary_encode()
+            width = len(terms.dictionary)
+            doc = np.searchsorted(offsets, starts, side="right") - 1
+            each, n = np.unique(doc * width + terms.indices.to_numpy(), return_counts=True)
+            group = np.fromiter(map(groups.__getitem__, zip(part.column("lang").to_pylist(), part.column("source").to_pylist())),
+                                np.int64, part.num_rows)
+            found, where = np.unique(group[each // width] * width + each % width, return_inverse=True)
+            yield pa.RecordBatch.from_pydict({
+                "group": found // width, "term": terms.dictionary.take(pa.array(found % width)).cast(pa.string()),
+                "n": np.bincount(where, n).astype(np.int64), "docs": np.bincount(where)})
+
+    return count_terms
 
 
 def share(count: Column, total: Column, kept: Column) -> Column:
@@ -91,77 +93,74 @@ def shares(counts: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 
 def told_apart(counts: DataFrame) -> DataFrame:
-    """``counts`` with ``twin``: the term itself where different terms share its digest, else empty."""
+    """``counts`` with ``twin``, which numbers the terms that share a digest; 0 for all others."""
     ends = counts.groupBy("digest").agg(F.min("term").alias("low"), F.max("term").alias("high"))
-    clashing = written(ends.where("low <> high").select("digest", F.lit(True).alias("clash")), "clashing-digests")
+    clashing = written(ends.where("low <> high").select("digest"), "clashing-digests")
     if clashing.isEmpty():
-        return counts.withColumn("twin", F.lit(""))
-    return counts.join(clashing, "digest", "left").withColumn("twin", F.when(F.col("clash"), F.col("term")).otherwise("")).drop("clash")
+        return counts.withColumn("twin", F.lit(0))
+    shared = counts.select("digest", "term").join(clashing, "digest", "left_semi").distinct()
+    twins = shared.withColumn("twin", F.row_number().over(Window.partitionBy("digest").orderBy("term")))
+    return counts.join(twins, ["digest", "term"], "left").na.fill(0, "twin")
 
 
-def _distances(langs: dict[str, tuple[list[str], np.ndarray]]):
-    """Sums, over the terms of a task, of what sets each two sources of a language apart.
+def _distances(languages: dict[int, tuple[int, np.ndarray]]):
+    """Sums, over the terms of a task, of what sets each two groups of a language apart.
 
-    ``langs`` has the sources of every language and the sizes for ``shares``. Each
-    task holds one sum for each pair of sources, as many as there are rows in the result.
+    ``languages`` has, for each, the number of its first group and the sizes of all
+    its groups for ``shares``. A task holds one sum for each pair of groups, as
+    many as there are rows in the result.
     """
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        apart: dict[str, np.ndarray] = {}
-        place = {lang: pa.array(names, pa.string()) for lang, (names, _) in langs.items()}
+        apart = {}
         for batch in batches:
-            lang_of = batch.column("lang").dictionary_encode()
-            for k, lang in enumerate(lang_of.dictionary.to_pylist()):
-                size = langs[lang][1]
-                total = apart.setdefault(lang, np.zeros((len(size), len(size)), np.int64))
-                rows = np.flatnonzero(lang_of.indices.to_numpy() == k)
-                for at in range(0, len(rows), step := max(1, 1_000_000 // len(size))):
+            language = batch.column("language").to_numpy()
+            for k in np.unique(language).tolist():
+                first, size = languages[k]
+                total = apart.setdefault(k, np.zeros((len(size), len(size)), np.int64))
+                rows, step = np.flatnonzero(language == k), max(1, 1_000_000 // len(size))
+                for at in range(0, len(rows), step):
                     uses = batch.column("uses").take(pa.array(rows[at:at + step]))
-                    source, n = uses.flatten().flatten()
+                    group, n = uses.flatten().flatten()
                     counts = np.zeros((len(uses), len(size)), np.int64)
-                    row = np.repeat(np.arange(len(uses)), uses.value_lengths().to_numpy())
-                    counts[row, pc.index_in(source, place[lang]).to_numpy()] = n.to_numpy()
+                    counts[np.repeat(np.arange(len(uses)), uses.value_lengths().to_numpy()), group.to_numpy() - first] = n.to_numpy()
                     p = shares(counts, size)
                     for i in range(len(size)):
                         total[i] += ((p[:, i:i + 1] - p) ** 2 // p).sum(axis=0)
-        for lang, total in apart.items():
-            for i, source in enumerate(langs[lang][0]):
-                yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(total)), "source": pa.array([source] * len(total)),
-                                                  "item": place[lang], "value": total[i]})
+        for k, total in apart.items():
+            groups = np.arange(len(total)) + languages[k][0]
+            for i, value in enumerate(total):
+                yield pa.RecordBatch.from_pydict({"group": np.full(len(total), groups[i]), "other": groups, "value": value})
 
     return sums
 
 
 def _pairs(kept: DataFrame, groups: DataFrame) -> DataFrame:
-    """Every other source of a group's language by distance, farthest first."""
-    # As many names as the square root of the result's rows.
-    rows = groups.select("lang", "source", (F.col("total") + F.col("kept")).alias("size")).where("kept > 0").orderBy("lang", "source").collect()
-    langs: dict[str, list] = defaultdict(list)
-    for row in rows:
-        langs[row.lang].append(row)
-    sized = {lang: ([r.source for r in rs], np.array([r.size for r in rs], np.int64)) for lang, rs in langs.items()}
-    sums = kept.select("lang", "uses").mapInArrow(_distances(sized), "lang string, source string, item string, value long")
-    others = groups.select("lang", F.col("source").alias("item"))
-    every = groups.select("lang", "source").join(others, "lang").select("lang", "source", "item", F.lit(0).cast("long").alias("value"))
-    pairs = sums.unionByName(every).where("source <> item").groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
-    return _ranked(pairs, "pair")
+    """The distance of every group from each other one of its language."""
+    languages: dict[int, list] = defaultdict(list)
+    for row in groups.select("language", "group", (F.col("total") + F.col("kept")).alias("size")).orderBy("group").collect():
+        languages[row.language].append(row)
+    sizes = {k: (rows[0].group, np.array([r.size for r in rows], np.int64)) for k, rows in languages.items()}
+    sums = kept.select("language", "uses").mapInArrow(_distances(sizes), "group long, other long, value long")
+    others = groups.select("language", F.col("group").alias("other"), F.col("source").alias("item"))
+    every = groups.select("language", "lang", "source", "group").join(others, "language").where("group <> other")
+    return every.join(sums.groupBy("group", "other").agg(F.sum("value").alias("value")), ["group", "other"], "left").na.fill(0, "value")
 
 
 def _terms(kept: DataFrame, groups: DataFrame, counts: DataFrame, top: int) -> DataFrame:
     """The terms that set a group apart from its language most, among those it uses more."""
-    uses = kept.select("lang", "digest", "twin", "n", F.inline("uses").alias("source", "uses"))
+    uses = kept.select("digest", "twin", "n", F.inline("uses").alias("group", "uses"))
     p, q = F.col("p"), F.col("q")
-    more = uses.join(bounded_broadcast(groups), ["lang", "source"]).select(
-        "lang", "source", "digest", "twin", share(F.col("uses"), F.col("total"), F.col("kept")).alias("p"),
+    more = uses.join(bounded_broadcast(groups), "group").select(
+        "lang", "source", "group", "digest", "twin", share(F.col("uses"), F.col("total"), F.col("kept")).alias("p"),
         share(F.col("n"), F.col("lang_total"), F.col("kept")).alias("q")).where(p > q)
-    best = Window.partitionBy("lang", "source").orderBy(F.desc("value"))
+    best = Window.partitionBy("group").orderBy(F.desc("value"))
     # All terms that tie for the last rank stay until their names decide.
-    chosen = written(more.select("lang", "source", "digest", "twin", whole((p - q) * (p - q), q).alias("value"))
-                     .withColumn("place", F.rank().over(best)).where(F.col("place") <= top), "chosen-terms")
-    names = counts.select("digest", "term").join(bounded_broadcast(chosen.select("digest").distinct()), "digest")
-    named = chosen.join(names.groupBy("digest").agg(F.min("term").alias("term")), "digest")
-    item = F.when(F.col("twin") != "", F.col("twin")).otherwise(F.col("term")).alias("item")
-    return _ranked(named.select("lang", "source", item, "value"), "term").where(F.col("rank") <= top)
+    chosen = written(more.withColumn("value", whole((p - q) * (p - q), q)).withColumn("place", F.rank().over(best))
+                     .where(F.col("place") <= top), "chosen-terms")
+    wanted = bounded_broadcast(chosen.select("digest", "twin").distinct())
+    names = counts.select("digest", "twin", "term").join(wanted, ["digest", "twin"]).distinct()
+    return chosen.join(names.withColumnRenamed("term", "item"), ["digest", "twin"])
 
 
 def _ranked(rows: DataFrame, part: str) -> DataFrame:
@@ -176,19 +175,27 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top: int = 200, digest
     ``term`` the ``top`` terms that the source uses more than its language does.
     ``docs`` has ``text``, ``lang`` and ``source``; ``digest`` maps a term to a long.
     """
+    spark = docs.sparkSession
     docs = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("text", "lang", "source")])
-    counted = docs.mapInArrow(count_terms, "lang string, source string, term string, n long, docs long")
-    counts = written(counted.withColumn("digest", digest("term")), "term-counts")
-
-    # One shuffle by digest serves the sums of groups and of languages.
-    key = ["lang", "digest", "twin"]
-    dealt = told_apart(counts).select(*key, "source", "n", "docs").repartition("digest")
-    groups = dealt.groupBy(*key, "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    kept = written(groups.groupBy(*key).agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("uses"))
+    # The result has a row for every two groups of a language, so the list of groups is small beside it.
+    names = [tuple(row) for row in docs.select("lang", "source").distinct().orderBy("lang", "source").collect()]
+    numbers = {name: k for k, name in enumerate(names)}
+    languages = {lang: k for k, lang in enumerate(dict.fromkeys(lang for lang, _ in names))}
+    groups = spark.createDataFrame([(languages[lang], k, lang, source) for k, (lang, source) in enumerate(names)],
+                                   "language int, group long, lang string, source string")
+
+    counted = docs.mapInArrow(_counter(numbers), "group long, term string, n long, docs long").withColumn("digest", digest("term"))
+    counts = told_apart(written(counted, "term-counts"))
+
+    # One shuffle by digest serves the sums of groups and of languages; all its columns are numbers.
+    language = F.element_at(F.lit([languages[lang] for lang, _ in names] or [0]), F.col("group").cast("int") + 1)
+    dealt = counts.select("digest", "twin", "group", "n", "docs").repartition("digest").withColumn("language", language)
+    key = ["language", "digest", "twin"]
+    uses = dealt.groupBy(*key, "group").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    kept = written(uses.groupBy(*key).agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.collect_list(F.struct("group", "n")).alias("uses"))
                    .where(F.col("docs") >= min_docs), "kept-terms")
 
-    langs = kept.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.count("*").alias("kept"))
-    totals = kept.select("lang", F.inline("uses").alias("source", "uses")).groupBy("lang", "source").agg(F.sum("uses").alias("total"))
-    sizes = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left").na.fill(0)
-    sizes = written(sizes, "group-sizes")
-    return _pairs(kept, sizes).unionByName(_terms(kept, sizes, counts, top))
+    wholes = kept.groupBy("language").agg(F.sum("n").alias("lang_total"), F.count("*").alias("kept"))
+    totals = kept.select(F.inline("uses").alias("group", "uses")).groupBy("group").agg(F.sum("uses").alias("total"))
+    sizes = written(groups.join(totals, "group", "left").join(wholes, "language", "left").na.fill(0), "group-sizes")
+    return _ranked(_pairs(kept, sizes), "pair").unionByName(_ranked(_terms(kept, sizes, counts, top), "term").where(F.col("rank") <= top))
