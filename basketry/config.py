@@ -33,6 +33,8 @@ TREND_DAYS = 30
 # Ranking reports.
 TOP_ADDONS_K = 10
 TOP_IMPULSE_K = 20
+TOP_TOGETHER_K = 10
+OFFERS_K = 3
 RECOMMENDATIONS_K = 3
 
 # Model settings.
@@ -93,3 +95,7 @@ CALIBRATION_RANGES = (
 )
 
 VISIT_MODEL_NAME = "Restaurant Propensity"
+
+# Basket size bands by distinct products, and price bands by the dearest anchor line: (label, exclusive upper bound); the last is open.
+SIZE_BANDS = (("1", 2), ("2-3", 4), ("4-5", 6), ("6+", None))
+PRICE_BANDS = (("under 1000", 1000), ("1000 to under 5000", 5000), ("5000 and over", None))

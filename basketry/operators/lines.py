@@ -116,12 +116,17 @@ def addons_in_window(el: DataFrame, minutes: int = config.ATTACH_WINDOW_MINUTES)
     )
 
 
-def _slot(minutes: int) -> Column:
+def addon_slot(minutes: int) -> Column:
     """Number of the window-long slot of time that an add-on line falls in; null for other lines."""
     return F.when(is_addon(), F.floor(epoch_seconds("ts") / (minutes * 60 + 1)))
 
 
-def _addon_span() -> list[Column]:
+def first_anchor() -> Column:
+    """Aggregate: the earliest time of the anchor lines."""
+    return F.min(F.when(is_anchor(), F.col("ts")))
+
+
+def addon_span() -> list[Column]:
     """Earliest and latest add-on second of a group of lines."""
     second = F.when(is_addon(), epoch_seconds("ts"))
     return [F.min(second).alias("_from"), F.max(second).alias("_to")]
@@ -132,16 +137,20 @@ def _addon_spans() -> Column:
     return F.collect_list(F.when(F.col("_from").isNotNull(), F.struct("_from", "_to"))).alias("_addons")
 
 
-def _attached(minutes: int) -> Column:
-    """1 when an add-on followed within the window after ``anchor_ts``, else 0.
+def within_window(span: Column, minutes: int) -> Column:
+    """Whether a slot's add-ons reach into the window after ``anchor_ts``.
 
     The window is as long as a slot, so it covers the end of one slot and the
     start of the next: it holds an add-on exactly when it holds the latest of the
     one or the earliest of the other.
     """
     anchor = epoch_seconds("anchor_ts")
-    inside = F.exists("_addons", lambda s: (s["_from"] - anchor).between(0, minutes * 60) | (s["_to"] - anchor).between(0, minutes * 60))
-    return F.coalesce(inside, F.lit(False)).cast("int")
+    return (span["_from"] - anchor).between(0, minutes * 60) | (span["_to"] - anchor).between(0, minutes * 60)
+
+
+def _attached(minutes: int) -> Column:
+    """1 when an add-on followed within the window after ``anchor_ts``, else 0."""
+    return F.coalesce(F.exists("_addons", lambda s: within_window(s, minutes)), F.lit(False)).cast("int")
 
 
 def anchored_receipts(el: DataFrame, minutes: int = config.ATTACH_WINDOW_MINUTES) -> DataFrame:
@@ -152,10 +161,10 @@ def anchored_receipts(el: DataFrame, minutes: int = config.ATTACH_WINDOW_MINUTES
     of this frame.
     """
     anchor = F.struct("store_id", "date", "loyalty_id", "family")
-    slots = el.where(is_anchor() | is_addon()).groupBy("receipt_id", _slot(minutes).alias("_slot")).agg(
-        F.min(F.when(is_anchor(), F.col("ts"))).alias("_anchor_ts"),
+    slots = el.where(is_anchor() | is_addon()).groupBy("receipt_id", addon_slot(minutes).alias("_slot")).agg(
+        first_anchor().alias("_anchor_ts"),
         F.collect_set(F.when(is_anchor(), anchor)).alias("_anchors"),
-        *_addon_span(),
+        *addon_span(),
     )
     per = slots.groupBy("receipt_id").agg(
         F.min("_anchor_ts").alias("anchor_ts"), F.flatten(F.collect_list("_anchors")).alias("anchors"), _addon_spans()
@@ -189,15 +198,15 @@ def receipt_rollup(el: DataFrame, minutes: int = config.ATTACH_WINDOW_MINUTES) -
     """One row per receipt: times, anchor/add-on family sets, attach flag, revenue, units, lines."""
     # Lines -> (receipt, family, slot of time) -> receipt: the lists are built from
     # a few rows of a receipt instead of from every line.
-    per_family = el.groupBy("receipt_id", "family", _slot(minutes).alias("_slot")).agg(
+    per_family = el.groupBy("receipt_id", "family", addon_slot(minutes).alias("_slot")).agg(
         F.min("ts").alias("_first"),
-        F.min(F.when(is_anchor(), F.col("ts"))).alias("_anchor_ts"),
+        first_anchor().alias("_anchor_ts"),
         F.max(F.when(is_anchor(), F.lit(1))).alias("_anchor"),
         F.max(F.when(is_addon(), F.lit(1))).alias("_addon"),
         F.sum(line_revenue()).alias("_revenue"),
         F.sum("qty").alias("_units"),
         F.count(F.lit(1)).alias("_lines"),
-        *_addon_span(),
+        *addon_span(),
     )
     per = per_family.groupBy("receipt_id").agg(
         F.min("_first").alias("first_ts"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketry.models import features as feat
 from basketry.models import reports as mreports
-from basketry.operators import gold, lines, quality
+from basketry.operators import campaigns, gold, lines, quality, together
 from basketry.plans import crosssell, impulse, restaurant, revenue
 from basketry.sources.tables import Tables, load_tables
 
@@ -189,6 +189,17 @@ def anchor_family_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return crosssell.anchor_family_scorecard(by_family, matrix, conv)
 
 
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products most often on a receipt with each product."""
+    return together.bought_together(basket(spark, data_dir).el)
+
+
+def campaign_attach_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach rate and lift of promoted families on campaign days and on all others."""
+    b = basket(spark, data_dir)
+    return campaigns.campaign_attach_lift(b.el, b.t.campaigns, b.t.campaign_stores)
+
+
 # --- impulse reports ----------------------------------------------------------------
 
 def impulse_attach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,6 +58,16 @@ CAMPAIGNS = T.StructType(
     ]
 )
 
+CAMPAIGN_STORES = T.StructType(
+    [
+        T.StructField("booking_id", T.LongType()),
+        T.StructField("store_id", T.IntegerType()),
+        T.StructField("family", T.StringType()),
+        T.StructField("start", T.StringType()),
+        T.StructField("type", T.StringType()),
+    ]
+)
+
 # Input name -> declared schema.
 INPUTS: dict[str, T.StructType] = {
     "receipt_lines": RECEIPT_LINES,
@@ -67,6 +77,9 @@ INPUTS: dict[str, T.StructType] = {
     "campaigns": CAMPAIGNS,
 }
 
+# Further tables that only some reports need; the layer builds don't copy them.
+LINKS: dict[str, T.StructType] = {"campaign_stores": CAMPAIGN_STORES}
+
 # Test-split scores of the visit model, read by the score reports.
 SCORES = T.StructType(
     [

@@ -43,11 +43,11 @@ def table_path(folder: str, name: str) -> str:
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table, conformed to its declared schema."""
-    return conform(spark.read.parquet(table_path(folder, name)), schemas.INPUTS[name])
+    return conform(spark.read.parquet(table_path(folder, name)), {**schemas.INPUTS, **schemas.LINKS}[name])
 
 
 class Tables:
-    """The five inputs of the basket model, read on first use.
+    """The inputs of the basket model, read on first use.
 
     Only the tables a job touches are opened, so a report over the restaurant
     orders never lists or reads the receipt lines.
@@ -59,6 +59,7 @@ class Tables:
         "loyalty": "loyalty_members",
         "restaurant": "restaurant_orders",
         "campaigns": "campaigns",
+        "campaign_stores": "campaign_stores",
     }
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -94,6 +95,10 @@ class Tables:
     def campaigns(self) -> DataFrame:
         return self._get("campaigns")
 
+    @property
+    def campaign_stores(self) -> DataFrame:
+        return self._get("campaign_stores")
+
 
 def load_tables(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-INPUTS = ("receipt_lines", "products", "loyalty_members", "restaurant_orders", "campaigns")
+INPUTS = ("receipt_lines", "products", "loyalty_members", "restaurant_orders", "campaigns", "campaign_stores")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
