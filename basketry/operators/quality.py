@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.functions.sizing import bounded_broadcast
 from basketry.operators.lines import LINE_COLUMNS, PRODUCT_COLUMNS
 
 
@@ -70,3 +71,16 @@ def data_tests(lines: DataFrame, products: DataFrame, fct: DataFrame) -> DataFra
         F.lit("unique").alias("test"), F.col("failures").cast("long"),
     )
     return nulls.unionByName(dup)
+
+
+def checked_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Every distinct till line with its number of ``copies`` and, if it can't be used, the ``reject_reason``.
+
+    Lines are the same when all six columns are, nulls included. A line needs a
+    time and a product of the catalog; any quantity and a missing card are fine.
+    """
+    distinct = lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    known = bounded_broadcast(products.select("product_id").distinct().withColumn("_known", F.lit(True)))
+    reason = (F.when(F.col("product_id").isNull(), "missing_product").when(F.col("ts").isNull(), "missing_ts")
+              .when(F.col("_known").isNull(), "unknown_product"))
+    return distinct.join(known, "product_id", "left").select(*LINE_COLUMNS, "copies", reason.alias("reject_reason"))

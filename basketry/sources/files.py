@@ -1,4 +1,4 @@
-"""File helpers: delimited text input, input manifests and previews."""
+"""File helpers: delimited text input and input manifests."""
 
 from __future__ import annotations
 
@@ -23,15 +23,5 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, sep: st
 
 
 def source_manifest(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """``path, length`` (bytes) of each input file; file contents are not read."""
-    return spark.read.format("binaryFile").load(paths).select("path", F.col("length").alias("length"))
-
-
-def preview(df: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` rows of a table."""
-    return df.limit(n)
-
-
-def from_records(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
-    """A small table from driver-side records with an explicit schema."""
-    return spark.createDataFrame(rows, schema)
+    """``path, length`` (bytes) and ``modified`` time of each input file; file contents are not read."""
+    return spark.read.format("binaryFile").load(paths).select("path", "length", F.col("modificationTime").alias("modified"))

@@ -1,15 +1,20 @@
 """Sinks: layered tables, views, delimited exports and an append-only run log.
 
 Tables live under a *lake root* in one folder per layer (``bronze``,
-``silver``, ``gold``) and are registered in the catalog as external Parquet
-tables of the same layer database, so a rerun replaces their contents and a
-new session can read them back by name. The default lake root is a folder in
-the session's warehouse directory (``spark.sql.warehouse.dir``), which on a
-cluster names shared storage.
+``silver``, ``gold``). Every save writes a new version folder beside the earlier
+ones, and the catalog name is a view of the newest, replaced in one step. So a
+reader sees the old table or the new one, also while a job runs, and a failed job
+changes nothing. Earlier versions are never deleted here: readers may still use
+them, so their removal is up to the retention rules of the storage.
+
+The default lake root is a folder in the session's warehouse directory
+(``spark.sql.warehouse.dir``), which on a cluster names shared storage.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 LAYERS = ("bronze", "silver", "gold")
@@ -36,27 +41,24 @@ def table_location(root: str, layer: str, name: str) -> str:
 
 
 def save_table(df: DataFrame, root: str, layer: str, name: str, partition_by: list[str] | None = None) -> str:
-    """Replace the table ``layer.name`` with ``df`` (schema included) and register it.
-
-    Returns the table's location.
-    """
-    spark = df.sparkSession
-    path = table_location(root, layer, name)
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    create_layers(spark, [layer])
-    spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-    spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
-    if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {layer}.{name}")
+    """Save ``df`` as the newest version of the table ``layer.name``, schema included; returns its folder."""
+    path = f"{table_location(root, layer, name)}/{time.time_ns():020d}"
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(path)
+    publish_view(df.sparkSession, layer, name, f"SELECT * FROM parquet.`{path}`")
     return path
 
 
+def newest_version(spark: SparkSession, root: str, layer: str, name: str) -> str | None:
+    """Folder of the newest version that was written to its end; None if there is none."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{table_location(root, layer, name)}/*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
+    return max((status.getPath().getParent().toString() for status in found or []), default=None)
+
+
 def load_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
-    """Read a layered table from its location (no catalog needed)."""
-    return spark.read.parquet(table_location(root, layer, name))
+    """The newest version of a layered table, by its location (no catalog needed)."""
+    return spark.read.parquet(newest_version(spark, root, layer, name) or table_location(root, layer, name))
 
 
 def publish_view(spark: SparkSession, layer: str, name: str, sql: str) -> None:
