@@ -8,10 +8,14 @@ plain aggregate, instead of a ranking window over all lines of the receipt.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry import config
+from basketry.functions.ranking import materialize
+from basketry.functions.sizing import bounded_broadcast
 from basketry.operators.lines import is_large, is_small, line_revenue
 
 
@@ -168,6 +172,29 @@ def addon_recommendations(flags: DataFrame, families=config.ANCHOR_FAMILIES, cat
     )
 
 
+def customer_addon_offers(context: DataFrame, el: DataFrame, prevalence: DataFrame, categories=config.ADDON_CATEGORIES,
+                          k: int = config.OFFERS_K) -> DataFrame:
+    """Up to ``k`` add-on categories to promote to every customer with an anchor, without those already bought.
+
+    The categories are ranked by their rate among buyers of the customer's latest
+    anchor family (``prevalence``); equal rates keep the order of ``categories``.
+    What a customer bought is one number, with a bit for each category.
+    """
+    bit = {c: 1 << i for i, c in enumerate(categories)}
+    own = reduce(lambda chain, c: chain.when(F.col("family") == c, bit[c]), categories, F.when(F.lit(False), 0)).otherwise(0)
+    carded = F.col("loyalty_id").isNotNull()
+    bought = el.where(carded).groupBy("loyalty_id").agg(F.bit_or(own).alias("_bought"))
+    latest = context.where(carded).groupBy("loyalty_id").agg(F.max(F.struct("ts", "receipt_id", "family"))["family"].alias("anchor_family"))
+
+    numbered = reduce(lambda chain, c: chain.when(F.col("category") == c, bit[c]), categories, F.when(F.lit(False), 0))
+    ranked = prevalence.where(F.col("anchor_family").isNotNull()).groupBy("anchor_family").agg(
+        F.sort_array(F.collect_list(F.struct((-F.col("rate")).alias("_order"), numbered.alias("_bit"), "category", "rate"))).alias("_ranked"))
+    left = F.slice(F.filter("_ranked", lambda c: F.col("_bought").bitwiseAND(c["_bit"]) == 0), 1, k)
+    offers = latest.join(bought, "loyalty_id").join(bounded_broadcast(materialize(ranked)), "anchor_family")
+    return offers.select("loyalty_id", "anchor_family", F.posexplode(left).alias("_at", "_offer")).select(
+        "loyalty_id", (F.col("_at") + 1).alias("offer_rank"), "anchor_family", "_offer.category", "_offer.rate")
+
+
 def split_column(key: Column, seed: int = config.SPLIT_SEED, train: float = config.TRAIN_FRACTION) -> Column:
     """'train' or 'test' from a hash of the key and the seed alone (stable across runs and layouts)."""
     bucket = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(10_000))

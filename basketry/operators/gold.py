@@ -9,12 +9,13 @@ one-row aggregates attached with a broadcast cross join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry import config
 from basketry.functions.exact import ratio
 from basketry.functions.sizing import one_row
-from basketry.operators.lines import anchor_groups, each_anchor, is_addon, restaurant_day
+from basketry.operators.lines import addon_slot, addon_span, anchor_groups, attached_flag, each_anchor, first_anchor, is_addon, is_anchor, restaurant_day
 
 
 def anchor_family_pairs(el: DataFrame) -> DataFrame:
@@ -167,3 +168,30 @@ def restaurant_conversion(baskets: DataFrame, rest: DataFrame) -> DataFrame:
 def store_attach_metrics(receipts: DataFrame) -> DataFrame:
     """Attach rate per store and anchor family over all days; a receipt counts once in each of its families and stores."""
     return _attach_rates(each_anchor(receipts, "store_id", "family"), "store_id", "anchor_family")
+
+
+def band(value: Column, bands: tuple[tuple[str, float | None], ...]) -> Column:
+    """Label of the first band whose upper bound lies above ``value``."""
+    chain = F.when(F.lit(False), "")
+    for label, below in bands:
+        chain = chain.otherwise(label) if below is None else chain.when(value < below, label)
+    return chain
+
+
+def basket_size_attach(el: DataFrame, minutes: int = config.ATTACH_WINDOW_MINUTES) -> DataFrame:
+    """Attach rate per anchor family, number of products on the receipt and price of the anchor, next to the rate of all families."""
+    parts = el.groupBy("receipt_id", "product_id", "family", addon_slot(minutes).alias("_slot")).agg(
+        F.max(F.when(is_anchor(), F.col("price"))).alias("price"), F.max(F.when(is_anchor(), 1)).alias("_anchor"),
+        first_anchor().alias("_first"), *addon_span())
+    receipts = parts.groupBy("receipt_id").agg(
+        F.min("_first").alias("anchor_ts"), F.collect_list(F.struct("_from", "_to")).alias("_addons"),
+        F.size(F.collect_set("product_id")).alias("products"),
+        F.collect_list(F.when(F.col("_anchor") == 1, F.struct("family", "price"))).alias("anchors"))
+    pairs = receipts.select("anchors", "products", attached_flag(minutes).alias("attached"), F.explode(F.array_distinct("anchors.family")).alias("anchor_family"))
+    dearest = F.array_max(F.filter("anchors", lambda a: a["family"].eqNullSafe(F.col("anchor_family")))["price"])
+    bands = ("size_band", "price_band")
+    out = pairs.groupBy("anchor_family", band(F.col("products"), config.SIZE_BANDS).alias(bands[0]), band(dearest, config.PRICE_BANDS).alias(bands[1])).agg(
+        F.count(F.lit(1)).alias("anchor_receipts"), F.sum("attached").cast("long").alias("attached_receipts"))
+    alike = Window.partitionBy(*bands)
+    return out.select("*", ratio(F.col("attached_receipts"), F.col("anchor_receipts")).alias("attach_rate"),
+                      ratio(F.sum("attached_receipts").over(alike), F.sum("anchor_receipts").over(alike)).alias("band_attach_rate"))

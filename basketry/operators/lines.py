@@ -148,7 +148,7 @@ def within_window(span: Column, minutes: int) -> Column:
     return (span["_from"] - anchor).between(0, minutes * 60) | (span["_to"] - anchor).between(0, minutes * 60)
 
 
-def _attached(minutes: int) -> Column:
+def attached_flag(minutes: int) -> Column:
     """1 when an add-on followed within the window after ``anchor_ts``, else 0."""
     return F.coalesce(F.exists("_addons", lambda s: within_window(s, minutes)), F.lit(False)).cast("int")
 
@@ -169,7 +169,7 @@ def anchored_receipts(el: DataFrame, minutes: int = config.ATTACH_WINDOW_MINUTES
     per = slots.groupBy("receipt_id").agg(
         F.min("_anchor_ts").alias("anchor_ts"), F.flatten(F.collect_list("_anchors")).alias("anchors"), _addon_spans()
     )
-    return per.where(F.size("anchors") > 0).select("receipt_id", "anchor_ts", _attached(minutes).alias("attached"), "anchors")
+    return per.where(F.size("anchors") > 0).select("receipt_id", "anchor_ts", attached_flag(minutes).alias("attached"), "anchors")
 
 
 def each_anchor(receipts: DataFrame, *columns: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -223,7 +223,7 @@ def receipt_rollup(el: DataFrame, minutes: int = config.ATTACH_WINDOW_MINUTES) -
         "receipt_id",
         "first_ts",
         "anchor_ts",
-        F.when(F.col("_has_anchor") == 1, _attached(minutes)).alias("attached"),
+        F.when(F.col("_has_anchor") == 1, attached_flag(minutes)).alias("attached"),
         "anchor_families",
         "addon_families",
         "revenue",

@@ -200,6 +200,23 @@ def campaign_attach_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.campaign_attach_lift(b.el, b.t.campaigns, b.t.campaign_stores)
 
 
+def basket_size_attach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach rate per anchor family, basket size and price of the anchor."""
+    return gold.basket_size_attach(basket(spark, data_dir).el)
+
+
+def customer_addon_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to three add-on categories to promote to every customer who bought an anchor."""
+    el = basket(spark, data_dir).el
+    return feat.customer_addon_offers(feat.anchor_context(el), el, category_prevalence(spark, data_dir))
+
+
+def restaurant_menu_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dishes of customers with an anchor against those of all other guests."""
+    b = basket(spark, data_dir)
+    return restaurant.restaurant_menu_mix(b.el.where(lines.is_anchor()), b.t.restaurant)
+
+
 # --- impulse reports ----------------------------------------------------------------
 
 def impulse_attach(spark: SparkSession, data_dir: str) -> DataFrame:

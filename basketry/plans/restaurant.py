@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry import config
-from basketry.functions.exact import MONEY, epoch_seconds, mean_rounded, round_money_per_count, round_ratio
+from basketry.functions.exact import MONEY, epoch_seconds, mean_rounded, ratio, round_money_per_count, round_ratio
 from basketry.functions.sizing import one_row
 from basketry.operators.lines import anchor_groups, restaurant_day
 
@@ -107,20 +107,40 @@ def conversion_by_anchor_family(el: DataFrame, baskets: DataFrame, rest: DataFra
     )
 
 
+def _customer_type(per_card: DataFrame, cards: DataFrame) -> DataFrame:
+    """``per_card`` with whether the card is among ``cards``, which bought an anchor."""
+    anchors = cards.where(F.col("loyalty_id").isNotNull()).select("loyalty_id").distinct().withColumn("_anchor", F.lit(1))
+    return per_card.join(anchors, "loyalty_id", "left").withColumn(
+        "customer_type", F.when(F.col("_anchor") == 1, F.lit("Anchor Customer")).otherwise(F.lit("Non-Anchor")))
+
+
+def restaurant_menu_mix(anchor_lines: DataFrame, rest: DataFrame) -> DataFrame:
+    """Orders, servings and share of orders per dish, for customers with an anchor and for all other guests.
+
+    ``anchor_lines`` gives the cards. Menu codes count without outer spaces and in
+    upper case; an order without any is left out.
+    """
+    codes = F.filter(F.transform(F.split("items", ";"), lambda c: F.upper(F.trim(c))), lambda c: c != "")
+    orders = rest.dropDuplicates(["order_id"]).select("loyalty_id", codes.alias("codes")).where(F.size("codes") > 0)
+    # A null in front of the dishes stands for the order itself, so the totals come with the counts.
+    listed = orders.select("loyalty_id", "codes", F.posexplode(F.array_prepend("codes", F.lit(None).cast("string"))).alias("_at", "menu_code"))
+    first = F.col("menu_code").isNull() | (F.array_position("codes", F.col("menu_code")) == F.col("_at"))
+    per_card = listed.groupBy("loyalty_id", "menu_code").agg(F.count_if(first).alias("orders"), F.count(F.lit(1)).alias("servings"))
+    mix = _customer_type(per_card, anchor_lines).groupBy("customer_type", "menu_code").agg(
+        F.sum("orders").alias("orders"), F.sum("servings").alias("servings"))
+    total = F.max(F.when(F.col("menu_code").isNull(), F.col("orders"))).over(Window.partitionBy("customer_type"))
+    return mix.withColumn("order_share", ratio(F.col("orders"), total)).where(F.col("menu_code").isNotNull())
+
+
 def restaurant_spend_by_customer_type(baskets: DataFrame, rest: DataFrame) -> DataFrame:
     """Orders and spend of cards that ever bought an anchor against everyone else."""
-    cards = baskets.where(F.col("loyalty_id").isNotNull()).select("loyalty_id").distinct().withColumn("_anchor", F.lit(1))
     # One row per card (null card included) before the join, so a hot card is a single row.
     per_card = rest.groupBy("loyalty_id").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.sum(F.col("basket_value").cast(MONEY)).alias("_sum"),
         F.count("basket_value").alias("_n"),
     )
-    typed = per_card.join(cards, "loyalty_id", "left").withColumn(
-        "customer_type",
-        F.when(F.col("_anchor") == 1, F.lit("Anchor Customer")).otherwise(F.lit("Non-Anchor")),
-    )
-    out = typed.groupBy("customer_type").agg(
+    out = _customer_type(per_card, baskets).groupBy("customer_type").agg(
         F.sum("_rows").cast("long").alias("num_orders"),
         F.sum("_sum").cast(MONEY).alias("_total"),
         F.sum("_n").alias("_count"),
