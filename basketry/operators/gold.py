@@ -1,10 +1,8 @@
 """Gold metrics: attach rates, add-on baselines and lift, restaurant conversion.
 
 Each function takes the enriched lines, or the anchored receipts or baskets made
-of them, and returns one lazy aggregate. Pair counts (anchor family x add-on product) are
-built from per-receipt distinct sets joined on ``receipt_id``, so the work is
-linear in the lines and never a self-join of the fact table. Grand totals are
-one-row aggregates attached with a broadcast cross join.
+of them, and returns one lazy aggregate. Pairs of anchor families and add-ons are
+formed inside each receipt, so the lines are never joined to themselves.
 """
 
 from __future__ import annotations
@@ -14,13 +12,7 @@ from pyspark.sql import functions as F
 
 from basketry import config
 from basketry.functions.exact import ratio
-from basketry.functions.sizing import one_row
-from basketry.operators.lines import addon_slot, addon_span, anchor_groups, attached_flag, each_anchor, first_anchor, is_addon, is_anchor, restaurant_day
-
-
-def anchor_family_pairs(el: DataFrame) -> DataFrame:
-    """Distinct ``receipt_id, anchor_family`` over anchor lines (a null family is a value)."""
-    return anchor_groups(el).select("receipt_id", F.col("family").alias("anchor_family")).distinct()
+from basketry.operators.lines import addon_slot, addon_span, attached_flag, each_anchor, first_anchor, is_addon, is_anchor, restaurant_day
 
 
 def _attach_rates(anchors: DataFrame, *by: str) -> DataFrame:
@@ -49,49 +41,46 @@ def fct_attach_rate(receipts: DataFrame) -> DataFrame:
 
 def addon_baseline(el: DataFrame) -> DataFrame:
     """Each add-on product's share of all add-on units (the unit baseline of lift)."""
-    addons = el.where(is_addon())
-    per = addons.groupBy("product_id", F.col("family").alias("addon_family")).agg(
+    per = el.where(is_addon()).groupBy("product_id", F.col("family").alias("addon_family")).agg(
         F.sum("qty").cast("long").alias("total_qty")
     )
-    total = addons.agg(F.sum("qty").cast("long").alias("total_qty_all"))
-    return per.crossJoin(one_row(total)).select(
-        "product_id",
-        "addon_family",
-        "total_qty",
-        "total_qty_all",
-        ratio(F.col("total_qty"), F.col("total_qty_all")).alias("p_addon"),
-    )
+    # The total adds up the few rows of the catalog, not the lines again.
+    total = F.sum("total_qty").over(Window.partitionBy(F.lit(1)))
+    return per.withColumn("total_qty_all", total).withColumn("p_addon", ratio(F.col("total_qty"), F.col("total_qty_all")))
 
 
-def _pair_counts(el: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(anchor pairs, per-family anchor receipt counts, (F, P, A) distinct receipt counts)."""
-    fams = anchor_family_pairs(el)
-    anchor_counts = fams.groupBy("anchor_family").agg(F.count(F.lit(1)).alias("anchor_receipts"))
-    addon_sets = el.where(is_addon()).select(
-        "receipt_id", "product_id", F.col("family").alias("addon_family")
-    ).distinct()
-    co = (
-        fams.join(addon_sets, "receipt_id")
-        .groupBy("anchor_family", "product_id", "addon_family")
-        .agg(F.count(F.lit(1)).alias("addon_receipts"))
-    )
-    co = co.join(
-        anchor_counts.withColumnRenamed("anchor_family", "_af"),
-        co["anchor_family"].eqNullSafe(F.col("_af")),
-    ).drop("_af")
-    return fams, addon_sets, co
+def pair_counts(el: DataFrame, *addon: str) -> DataFrame:
+    """``anchor_family, addon, addon_receipts, anchor_receipts, base_receipts`` for every pair on a common receipt.
+
+    ``addon`` names the columns that tell add-ons apart. ``anchor_receipts`` are all
+    receipts with the anchor family, ``base_receipts`` all with the add-on. Pairs are
+    formed inside each receipt, after its lines are reduced to distinct values; the
+    two totals are counted along with them, so the lines are read once.
+    """
+    own = [F.when(is_addon(), F.col(c)).alias(f"_{c}") for c in addon]
+    distinct = el.where(is_anchor() | is_addon()).select("receipt_id", "is_anchor", F.when(is_anchor(), F.col("family")).alias("_own"), *own).distinct()
+    anchors = F.collect_list(F.when(is_anchor(), F.struct(F.lit("pair").alias("of"), F.col("_own").alias("anchor_family"))))
+    base = F.array(F.struct(F.lit("addon").alias("of"), F.lit(None).cast("string").alias("anchor_family")))
+    itself = F.array(F.struct(F.lit("anchor").alias("of"), F.col("_own").alias("anchor_family")))
+    meets = distinct.withColumn("_anchors", anchors.over(Window.partitionBy("receipt_id")))
+    each = meets.select(*[F.col(f"_{c}").alias(c) for c in addon], F.inline(F.when(is_anchor(), itself).otherwise(F.concat(base, "_anchors"))))
+    counts = each.groupBy("of", "anchor_family", *addon).agg(F.count(F.lit(1)).alias("addon_receipts"))
+
+    def total(of: str, *by: str) -> Column:
+        return F.max(F.when(F.col("of") == of, F.col("addon_receipts"))).over(Window.partitionBy(*by))
+
+    return counts.withColumn("anchor_receipts", total("anchor", "anchor_family")).withColumn(
+        "base_receipts", total("addon", *addon)).where(F.col("of") == "pair").drop("of")
 
 
 def addon_lift_with_counts(el: DataFrame) -> DataFrame:
     """``addon_lift`` rows plus the unit totals behind ``p_addon`` (``total_qty``, ``total_qty_all``)."""
-    _, _, co = _pair_counts(el)
     base = addon_baseline(el).select("product_id", "total_qty", "total_qty_all", "p_addon")
-    out = co.join(base, "product_id")
     pga = ratio(F.col("addon_receipts"), F.col("anchor_receipts"))
-    return out.select(
+    return pair_counts(el, "product_id", "family").join(base, "product_id").select(
         "anchor_family",
         "product_id",
-        "addon_family",
+        F.col("family").alias("addon_family"),
         "addon_receipts",
         "anchor_receipts",
         pga.alias("p_addon_given_anchor"),
@@ -102,7 +91,7 @@ def addon_lift_with_counts(el: DataFrame) -> DataFrame:
     )
 
 
-def addon_lift(el: DataFrame, baskets: DataFrame | None = None) -> DataFrame:
+def addon_lift(el: DataFrame) -> DataFrame:
     """Lift of each add-on product per anchor family against its unit-share baseline.
 
     Observed pairs only; no time window. Each pair row joins every baseline row
@@ -111,26 +100,23 @@ def addon_lift(el: DataFrame, baskets: DataFrame | None = None) -> DataFrame:
     return addon_lift_with_counts(el).drop("total_qty", "total_qty_all")
 
 
-def addon_lift_receipt_baseline(el: DataFrame, baskets: DataFrame | None = None) -> DataFrame:
+def addon_lift_receipt_baseline(el: DataFrame) -> DataFrame:
     """Lift with a receipt-share baseline (1.0 means independence)."""
-    _, addon_sets, co = _pair_counts(el)
-    product_receipts = (
-        addon_sets.select("product_id", "receipt_id").distinct()
-        .groupBy("product_id").agg(F.count(F.lit(1)).alias("_prod_receipts"))
-    )
-    all_receipts = el.select("receipt_id").distinct().agg(F.count(F.lit(1)).alias("_all_receipts"))
-    out = co.join(product_receipts, "product_id").crossJoin(one_row(all_receipts))
+    # Each line also stands for its receipt, as a null, so one pass counts the receipts of every product and of all.
+    listed = F.explode(F.array(F.lit(None).cast("long"), F.when(is_addon(), F.col("product_id")))).alias("product_id")
+    sold = el.select("receipt_id", listed).distinct().groupBy("product_id").agg(F.count(F.lit(1)).alias("_receipts"))
+    everyone = F.max(F.when(F.col("product_id").isNull(), F.col("_receipts"))).over(Window.partitionBy(F.lit(1)))
+    share = sold.withColumn("_all", everyone).select("product_id", ratio(F.col("_receipts"), F.col("_all")).alias("p_addon"))
     pga = ratio(F.col("addon_receipts"), F.col("anchor_receipts"))
-    p_addon = ratio(F.col("_prod_receipts"), F.col("_all_receipts"))
-    return out.select(
+    return pair_counts(el, "product_id", "family").join(share, "product_id").select(
         "anchor_family",
         "product_id",
-        "addon_family",
+        F.col("family").alias("addon_family"),
         "addon_receipts",
         "anchor_receipts",
         pga.alias("p_addon_given_anchor"),
-        p_addon.alias("p_addon"),
-        F.when(p_addon > 0, pga / p_addon).alias("lift"),
+        "p_addon",
+        F.when(F.col("p_addon") > 0, pga / F.col("p_addon")).alias("lift"),
     )
 
 

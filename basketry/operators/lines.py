@@ -14,7 +14,7 @@ before it meets in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry import config
@@ -76,15 +76,6 @@ def enriched_lines(lines: DataFrame, products: DataFrame, products_key: str | No
     )
 
 
-def anchor_groups(el: DataFrame) -> DataFrame:
-    """Anchor lines reduced to ``receipt_id, store_id, date, loyalty_id, family, _first_ts``
-    (map-side combined); receipt-level anchor facts are projections of it, which
-    the optimizer turns into the minimal aggregate each needs."""
-    return el.where(is_anchor()).groupBy("receipt_id", "store_id", "date", "loyalty_id", "family").agg(
-        F.min("ts").alias("_first_ts")
-    )
-
-
 def anchor_times(el: DataFrame) -> DataFrame:
     """``receipt_id, anchor_ts`` for receipts with an anchor line; anchor_ts is the
     earliest non-null anchor time (null when all are null)."""
@@ -153,22 +144,22 @@ def attached_flag(minutes: int) -> Column:
     return F.coalesce(F.exists("_addons", lambda s: within_window(s, minutes)), F.lit(False)).cast("int")
 
 
+def _reduced(el: DataFrame, minutes: int, *columns: str) -> DataFrame:
+    """Anchor and add-on lines reduced map-side to one row per receipt, ``columns`` of the anchors and slot of add-ons."""
+    own = [F.when(is_anchor(), F.col(c)).alias(c) for c in columns]
+    return el.where(is_anchor() | is_addon()).groupBy("receipt_id", *own, addon_slot(minutes).alias("_slot")).agg(
+        first_anchor().alias("_first"), F.max(F.when(is_anchor(), 1)).alias("_anchor"), *addon_span())
+
+
 def anchored_receipts(el: DataFrame, minutes: int = config.ATTACH_WINDOW_MINUTES) -> DataFrame:
     """``receipt_id, anchor_ts, attached, anchors`` for every receipt with an anchor line.
 
     ``anchors`` lists the distinct (store_id, date, loyalty_id, family) of the
-    anchor lines, nulls kept as values. Baskets and attach rates are projections
-    of this frame.
+    anchor lines, nulls kept as values. Attach rates are projections of this frame.
     """
-    anchor = F.struct("store_id", "date", "loyalty_id", "family")
-    slots = el.where(is_anchor() | is_addon()).groupBy("receipt_id", addon_slot(minutes).alias("_slot")).agg(
-        first_anchor().alias("_anchor_ts"),
-        F.collect_set(F.when(is_anchor(), anchor)).alias("_anchors"),
-        *addon_span(),
-    )
-    per = slots.groupBy("receipt_id").agg(
-        F.min("_anchor_ts").alias("anchor_ts"), F.flatten(F.collect_list("_anchors")).alias("anchors"), _addon_spans()
-    )
+    columns = ("store_id", "date", "loyalty_id", "family")
+    per = _reduced(el, minutes, *columns).groupBy("receipt_id").agg(
+        F.min("_first").alias("anchor_ts"), F.collect_list(F.when(F.col("_anchor") == 1, F.struct(*columns))).alias("anchors"), _addon_spans())
     return per.where(F.size("anchors") > 0).select("receipt_id", "anchor_ts", attached_flag(minutes).alias("attached"), "anchors")
 
 
@@ -178,15 +169,23 @@ def each_anchor(receipts: DataFrame, *columns: str, keep: tuple[str, ...] = ())
     return receipts.select("receipt_id", "attached", *keep, F.inline(picked))
 
 
+def anchor_visits(el: DataFrame) -> DataFrame:
+    """Distinct (receipt_id, store_id, date, loyalty_id) of anchor lines: the baskets without their flag."""
+    return el.where(is_anchor()).select("receipt_id", "store_id", "date", "loyalty_id").distinct()
+
+
 def anchor_baskets(el: DataFrame, minutes: int = config.ATTACH_WINDOW_MINUTES) -> DataFrame:
-    """One row per distinct (receipt_id, store_id, date, loyalty_id) of anchor lines,
-    with ``attached`` = 1 when an add-on followed within the window.
+    """``anchor_visits`` with ``attached`` = 1 when an add-on followed the receipt's first anchor within the window.
 
     Nulls in the key columns are kept as values. Every row of a receipt carries
     the receipt's flag.
     """
     keys = ("store_id", "date", "loyalty_id")
-    return each_anchor(anchored_receipts(el, minutes), *keys).select("receipt_id", *keys, "attached")
+    receipt = Window.partitionBy("receipt_id")
+    rows = _reduced(el, minutes, *keys).withColumn("anchor_ts", F.min("_first").over(receipt))
+    hit = F.max(within_window(F.struct("_from", "_to"), minutes)).over(receipt)
+    flagged = rows.withColumn("attached", F.coalesce(hit, F.lit(False)).cast("int"))
+    return flagged.where(F.col("_anchor") == 1).select("receipt_id", *keys, "attached")
 
 
 def attach_distribution(baskets: DataFrame) -> DataFrame:

@@ -27,12 +27,13 @@ class Basket:
     el: DataFrame
     receipts: DataFrame
     baskets: DataFrame
+    visits: DataFrame
 
 
 def basket(spark: SparkSession, data_dir: str) -> Basket:
     t = load_tables(spark, data_dir)
     el = lines.enriched_lines(t.lines, t.products, products_key=t.path("products"))
-    return Basket(t, el, lines.anchored_receipts(el), lines.anchor_baskets(el))
+    return Basket(t, el, lines.anchored_receipts(el), lines.anchor_baskets(el), lines.anchor_visits(el))
 
 
 # --- basket model -----------------------------------------------------------------
@@ -110,7 +111,7 @@ def addon_lift_receipt_baseline(spark: SparkSession, data_dir: str) -> DataFrame
 def restaurant_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily restaurant conversion of anchor customer-days."""
     b = basket(spark, data_dir)
-    return gold.restaurant_conversion(b.baskets, b.t.restaurant)
+    return gold.restaurant_conversion(b.visits, b.t.restaurant)
 
 
 # --- data quality -------------------------------------------------------------------
@@ -177,7 +178,7 @@ def weekly_attach_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversion_by_anchor_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restaurant conversion per anchor family."""
     b = basket(spark, data_dir)
-    return restaurant.conversion_by_anchor_family(b.el, b.baskets, b.t.restaurant)
+    return restaurant.conversion_by_anchor_family(b.el, b.t.restaurant)
 
 
 def anchor_family_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +186,7 @@ def anchor_family_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     b = basket(spark, data_dir)
     by_family = crosssell.attach_rate_by_family(gold.attach_metrics(b.receipts))
     matrix = crosssell.lift_matrix_counts(b.t.lines, b.el)
-    conv = restaurant.conversion_by_anchor_family(b.el, b.baskets, b.t.restaurant)
+    conv = restaurant.conversion_by_anchor_family(b.el, b.t.restaurant)
     return crosssell.anchor_family_scorecard(by_family, matrix, conv)
 
 
@@ -244,19 +245,19 @@ def top_impulse_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def restaurant_conversion_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row conversion of carded anchor customer-days."""
     b = basket(spark, data_dir)
-    return restaurant.restaurant_conversion_kpi(b.baskets, b.t.restaurant)
+    return restaurant.restaurant_conversion_kpi(b.visits, b.t.restaurant)
 
 
 def anchor_restaurant_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restaurant revenue on anchor customer-days, one count per matching basket."""
     b = basket(spark, data_dir)
-    return restaurant.anchor_restaurant_revenue(b.baskets, b.t.restaurant)
+    return restaurant.anchor_restaurant_revenue(b.visits, b.t.restaurant)
 
 
 def anchor_restaurant_revenue_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restaurant revenue on anchor customer-days, each order row once."""
     b = basket(spark, data_dir)
-    return restaurant.anchor_restaurant_revenue(b.baskets, b.t.restaurant, corrected=True)
+    return restaurant.anchor_restaurant_revenue(b.visits, b.t.restaurant, corrected=True)
 
 
 def conversion_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,7 +268,7 @@ def conversion_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def restaurant_spend_by_customer_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and spend of anchor customers against everyone else."""
     b = basket(spark, data_dir)
-    return restaurant.restaurant_spend_by_customer_type(b.baskets, b.t.restaurant)
+    return restaurant.restaurant_spend_by_customer_type(b.visits, b.t.restaurant)
 
 
 def restaurant_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,13 +279,13 @@ def restaurant_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def checkout_to_restaurant_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checkout-to-order minutes per (order, checkout) pair of a customer-day."""
     b = basket(spark, data_dir)
-    return restaurant.checkout_to_restaurant_gap(b.t.lines, b.baskets, b.t.restaurant)
+    return restaurant.checkout_to_restaurant_gap(b.t.lines, b.visits, b.t.restaurant)
 
 
 def checkout_to_restaurant_gap_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checkout-to-order minutes, each order against its nearest earlier checkout."""
     b = basket(spark, data_dir)
-    return restaurant.checkout_to_restaurant_gap_corrected(b.t.lines, b.baskets, b.t.restaurant)
+    return restaurant.checkout_to_restaurant_gap_corrected(b.t.lines, b.visits, b.t.restaurant)
 
 
 # --- revenue reports ----------------------------------------------------------------
@@ -313,19 +314,19 @@ def basket_value_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_per_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue per receipt and per anchor line."""
     b = basket(spark, data_dir)
-    return revenue.revenue_per_receipt(b.el, b.baskets)
+    return revenue.revenue_per_receipt(b.el, b.visits)
 
 
 def revenue_per_receipt_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue per receipt and per anchor receipt."""
     b = basket(spark, data_dir)
-    return revenue.revenue_per_receipt(b.el, b.baskets, corrected=True)
+    return revenue.revenue_per_receipt(b.el, b.visits, corrected=True)
 
 
 def daily_kpi_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue, attach rate and restaurant conversion."""
     b = basket(spark, data_dir)
-    conv = gold.restaurant_conversion(b.baskets, b.t.restaurant)
+    conv = gold.restaurant_conversion(b.visits, b.t.restaurant)
     return revenue.daily_kpi_board(b.el, b.baskets, conv)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from basketry import config
 from basketry.functions.exact import MONEY, epoch_seconds, mean_rounded, ratio, round_money_per_count, round_ratio
 from basketry.functions.sizing import one_row
-from basketry.operators.lines import anchor_groups, restaurant_day
+from basketry.operators.lines import is_anchor, restaurant_day
 
 
 def _carded():
@@ -93,10 +93,14 @@ def conversion_trend(conversion: DataFrame) -> DataFrame:
     )
 
 
-def conversion_by_anchor_family(el: DataFrame, baskets: DataFrame, rest: DataFrame) -> DataFrame:
-    """Restaurant conversion of carded anchor customer-days per anchor family."""
-    fams = anchor_groups(el).select("receipt_id", F.col("family").alias("anchor_family")).distinct()
-    fam_days = baskets.join(fams, "receipt_id").select("anchor_family", "date", "loyalty_id").distinct()
+def conversion_by_anchor_family(el: DataFrame, rest: DataFrame) -> DataFrame:
+    """Restaurant conversion of carded anchor customer-days per anchor family.
+
+    A receipt counts on each of its customer-days with all its anchor families.
+    """
+    visits = el.where(is_anchor()).select("receipt_id", "date", "loyalty_id", "family").distinct()
+    families = F.collect_set(F.struct(F.col("family").alias("anchor_family"))).over(Window.partitionBy("receipt_id"))
+    fam_days = visits.select("date", "loyalty_id", families.alias("_families")).select("date", "loyalty_id", F.inline("_families")).distinct()
     joined = fam_days.join(_restaurant_days(rest).withColumn("_hit", F.lit(1)), ["date", "loyalty_id"], "left")
     out = joined.groupBy("anchor_family").agg(
         F.count(F.when(_carded(), 1)).alias("anchor_customers"),

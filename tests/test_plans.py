@@ -31,3 +31,12 @@ def test_catalog_is_the_only_broadcast_of_input_tables(spark, sf0001):
 def test_lines_are_read_once(spark, sf0001, name):
     plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().optimizedPlan().collectLeaves().toString()
     assert plan.count("receipt_id") == 1
+
+
+@pytest.mark.parametrize("name, most", [
+    ("restaurant_conversion", 1), ("conversion_by_anchor_family", 1), ("addon_baseline", 1), ("basket_size_attach", 1), ("campaign_attach_lift", 1),
+    ("addon_lift", 2), ("addon_lift_receipt_baseline", 2), ("top_addons_per_anchor", 2), ("lift_matrix", 2), ("anchor_family_scorecard", 4),
+])
+def test_lines_are_read_no_more_than_needed(spark, sf0001, name, most):
+    leaves = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().optimizedPlan().collectLeaves().toString()
+    assert leaves.count("receipt_id") <= most
