@@ -195,11 +195,23 @@ def predict_language(docs: DataFrame, trees: ContextTrees, text_col: str = "text
     return rows.mapInArrow(predict, schema).select("kept.*", "lang_pred", "score")
 
 
-def drop_unknown(docs: DataFrame, trees: ContextTrees, text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text is in no language."""
-
-    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, text_col, SLICE):
-            yield part.filter(pa.array(languages_of(part.column(text_col), trees)[0] != UNKNOWN))
-
-    return docs.mapInArrow(known, docs.schema)
+def label_languages(docs: DataFrame, trees: ContextTrees, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """``docs`` without the texts that have no letter; a missing language is filled with the predicted one.
+
+    Languages that are given stay, so only the other texts are scored. If nothing
+    was learned, these stay without a language.
+    """
+
+    def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(iter([batch.filter(pc.is_valid(batch.column(text_col)))]), text_col, SLICE):
+                texts, langs = part.column(text_col), part.column(lang_col)
+                written = has_letter(*text_bytes(texts), texts)
+                open_ = written & pc.is_null(langs).to_numpy(zero_copy_only=False)
+                if open_.any() and trees.languages:
+                    found = np.full(len(langs), None, object)
+                    found[open_] = languages_of(texts.filter(pa.array(open_)), trees)[0]
+                    langs = pc.coalesce(langs, pa.array(found, langs.type))
+                yield part.set_column(part.schema.get_field_index(lang_col), lang_col, langs).filter(pa.array(written))
+
+    return docs.mapInArrow(labelled, docs.schema)

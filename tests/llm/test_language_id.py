@@ -9,10 +9,11 @@ from math import log2
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from basketry.llm import queries
 from basketry.llm.common import text_bytes
-from basketry.llm.language_id import FOLDED, learn_languages, predict_language
+from basketry.llm.language_id import FOLDED, label_languages, learn_languages, predict_language
 
 LABELLED = [(1, "the cat and the dog", "en"), (2, "le chat et le chien", "fr"), (3, "The 3 birds of the sea", "en"), (4, None, "fr"),
             (5, "été à la mer", "fr"), (6, "unlabelled", None), (7, "", "en"), (8, "...", "fr")]
@@ -71,3 +72,13 @@ def test_held_out_accuracy(spark):
     truth = {r.doc_id: r.lang for r in queries.documents(spark, folder).select("doc_id", "lang").collect()}
     rows = [r for r in queries.languages(spark, folder).collect() if r.held_out and truth[r.doc_id]]
     assert np.mean([r.lang_pred == truth[r.doc_id] for r in rows]) > 0.95
+
+
+def test_missing_labels_are_filled_and_unlabelled_corpora_stay(spark):
+    rows = [(1, "the sea and the hat", None), (2, "le chat et la mer", "xx"), (3, "12 !?", "en"), (4, None, "en"), (5, "", None), (6, "la mer", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    learned = learn_languages(spark.createDataFrame(LABELLED, "doc_id long, text string, lang string"))
+    labelled = {r.doc_id: r.lang for r in label_languages(docs, learned).collect()}
+    assert labelled == {1: "en", 2: "xx", 6: "fr"}
+    blank = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id: r.lang for r in label_languages(blank, learn_languages(blank)).collect()} == {1: None, 2: None, 6: None}
