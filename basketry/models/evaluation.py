@@ -14,11 +14,11 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry import config
-from basketry.functions.ranking import materialize, prefix_sums
+from basketry.functions.ranking import prefix_sums
 
 
 def _label(label: str) -> Column:
@@ -175,61 +175,44 @@ def auc_tier(auc: Column) -> Column:
     return expr.otherwise(F.lit(config.AUC_TIER_FALLBACK))
 
 
-def category_performance(long: DataFrame, cut: float = config.PREDICTION_CUT, q: float = config.TOP_QUANTILE) -> DataFrame:
-    """Per category, from ``category, split, label, score`` rows:
+def category_stats(scored: DataFrame, cut: float = config.PREDICTION_CUT, q: float = config.TOP_QUANTILE) -> DataFrame:
+    """Per category: ``auc, tp, tn, fp, fn`` of the test rows, ``baseline_rate`` of all rows, and ``lift``.
 
-    auc, accuracy, precision, recall and f1 on the test rows (prediction 1 when
-    the score exceeds ``cut``); baseline_rate, the mean label over all rows; and
-    lift, the label rate of test rows scoring at or above the exact ``q``
-    quantile of the test scores over the baseline (1.0 when the baseline is 0).
-
-    The rows are reduced once to one row per (category, split, distinct score)
-    with positive and negative counts; a single prefix-sum pass over its test
-    part gives the AUC, the quantile and the top-segment rate.
+    ``scored`` has ``category, split, label, score`` and ``weight``, the number of
+    receipts that a row stands for. Lift is the label rate of test rows scoring at
+    or above the exact ``q`` quantile of the test scores over the baseline (1.0 when
+    the baseline is 0). A category has as many scores as there are anchor families,
+    so its running sums are one small window.
     """
-    y = F.col("label")
-    counts = materialize(
-        long.groupBy("category", "split", F.col("score").alias("_s")).agg(
-            F.count(F.when(y == 1, 1)).alias("_pos"), F.count(F.when(y == 0, 1)).alias("_neg"),
-            F.count(y).alias("_labelled"),
-        )
-    )
-    base = counts.groupBy("category").agg((F.sum("_pos") / F.sum("_labelled")).alias("baseline_rate"))
-    per = counts.where(F.col("split") == "test").select("category", "_s", "_pos", "_neg")
-    order = [F.col("category").asc(), F.col("_s").asc_nulls_first()]
-    cum = prefix_sums(per, order, {"_neg_le": F.col("_neg"), "_all_le": F.col("_pos") + F.col("_neg")})
-    starts = cum.groupBy("category").agg(
-        F.min(F.col("_neg_le") - F.col("_neg")).alias("_neg0"),
-        F.min(F.col("_all_le") - F.col("_pos") - F.col("_neg")).alias("_all0"),
-        F.sum(F.col("_pos") + F.col("_neg")).alias("_total"),
-    )
-    cum = cum.join(starts, "category")
-    d = "decimal(38,0)"
+    positive, test = F.col("label") == 1, F.col("split") == "test"
+    total = lambda rows: F.coalesce(F.sum(F.when(rows, F.col("weight"))), F.lit(0))
+    per = scored.groupBy("category", F.col("score").alias("_s")).agg(
+        total(test & positive).alias("_pos"), total(test & ~positive).alias("_neg"),
+        total(positive).alias("_all_pos"), total(F.col("label").isNotNull()).alias("_labelled"))
+    group = Window.partitionBy("category")
+    upto = group.orderBy(F.col("_s").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    both = F.col("_pos") + F.col("_neg")
     frac = F.lit(Decimal(str(q))).cast("decimal(20,10)")
-    reached = (F.col("_all_le") - F.col("_all0")).cast("decimal(38,10)") >= frac * F.col("_total").cast("decimal(38,10)")
-    thr = cum.where(reached).groupBy("category").agg(F.min("_s").alias("_thr"))
-    cum = cum.join(thr, "category", "left")
-    pred = F.col("_s") > F.lit(cut)
-    below_twice = (F.col("_neg_le") - F.col("_neg0")) * 2 - F.col("_neg")
-    stats = cum.groupBy("category").agg(
-        F.sum(F.col("_pos").cast(d) * below_twice.cast(d)).alias("_num"),
-        F.sum("_pos").alias("_p"),
-        F.sum("_neg").alias("_n"),
-        F.sum(F.when(pred, F.col("_pos")).otherwise(0)).alias("tp"),
-        F.sum(F.when(~pred, F.col("_neg")).otherwise(0)).alias("tn"),
-        F.sum(F.when(pred, F.col("_neg")).otherwise(0)).alias("fp"),
-        F.sum(F.when(~pred, F.col("_pos")).otherwise(0)).alias("fn"),
-        F.sum(F.when(F.col("_s") >= F.col("_thr"), F.col("_pos"))).alias("_top_pos"),
-        F.sum(F.when(F.col("_s") >= F.col("_thr"), F.col("_pos") + F.col("_neg"))).alias("_top_all"),
-    )
-    auc = F.when(
-        (F.col("_p") > 0) & (F.col("_n") > 0),
-        F.col("_num").cast("double") / (F.col("_p").cast("double") * F.col("_n").cast("double") * 2.0),
-    )
-    out = base.join(stats, "category", "left")
-    top_rate = F.coalesce(F.col("_top_pos") / F.col("_top_all"), F.col("baseline_rate"))
+    reached = F.sum(both).over(upto).cast("decimal(28,0)") >= frac * F.sum(both).over(group).cast("decimal(28,0)")
+    cum = per.withColumn("_neg_le", F.sum("_neg").over(upto)).withColumn("_reached", reached).withColumn(
+        "_thr", F.min(F.when(F.col("_reached"), F.col("_s"))).over(group))
+    pred, top, d = F.col("_s") > F.lit(cut), F.col("_s") >= F.col("_thr"), "decimal(38,0)"
+    sums = cum.groupBy("category").agg(
+        F.sum(F.col("_pos").cast(d) * (F.col("_neg_le") * 2 - F.col("_neg")).cast(d)).alias("_num"),
+        F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"),
+        *[F.sum(F.when(side, F.col(column)).otherwise(0)).alias(name)
+          for name, side, column in (("tp", pred, "_pos"), ("tn", ~pred, "_neg"), ("fp", pred, "_neg"), ("fn", ~pred, "_pos"))],
+        F.sum(F.when(top, F.col("_pos"))).alias("_top_pos"), F.sum(F.when(top, both)).alias("_top_all"),
+        (F.sum("_all_pos") / F.sum("_labelled")).alias("baseline_rate"))
+    auc = F.when((F.col("_p") > 0) & (F.col("_n") > 0),
+                 F.col("_num").cast("double") / (F.col("_p").cast("double") * F.col("_n").cast("double") * 2.0))
+    top_rate = F.coalesce(F.when(F.col("_top_all") > 0, F.col("_top_pos") / F.col("_top_all")), F.col("baseline_rate"))
     lift = F.when(F.col("baseline_rate") == 0, F.lit(1.0)).otherwise(top_rate / F.col("baseline_rate"))
-    return out.select(
-        "category", auc.alias("auc"), *weighted_metrics(F.col("tp"), F.col("tn"), F.col("fp"), F.col("fn")),
-        "baseline_rate", lift.alias("lift"),
+    return sums.select("category", auc.alias("auc"), "tp", "tn", "fp", "fn", "baseline_rate", lift.alias("lift"))
+
+
+def category_performance(scored: DataFrame) -> DataFrame:
+    """``category_stats`` with accuracy, precision, recall and F1 in place of the confusion cells, best AUC first."""
+    return category_stats(scored).select(
+        "category", "auc", *weighted_metrics(F.col("tp"), F.col("tn"), F.col("fp"), F.col("fn")), "baseline_rate", "lift",
     ).orderBy(F.col("auc").desc_nulls_last())

@@ -55,10 +55,24 @@ def test_forest_learns_planted_family_signal(spark):
         .otherwise(0).alias("has_chairs"),
         F.lit("train").alias("split"),
     )
-    models = tr.fit_category_models(rows, "forest", categories=("CHAIRS",))
-    scored = tr.category_scores(rows, models)
-    (auc,) = ev.roc_auc(scored, "score", "label").collect()
-    assert auc["auc"] >= 0.75
+    both = rows.unionByName(rows.withColumn("split", F.lit("test")))
+    counts = tr.label_counts(both, categories=("CHAIRS",))
+    assert counts.count() == 2 * 2 * 4  # splits, labels and families, however many receipts
+    models = tr.fit_category_models(counts, "forest", categories=("CHAIRS",))
+    (stats,) = ev.category_stats(tr.category_scores(counts, models)).collect()
+    assert stats["auc"] >= 0.75
+    assert stats["tp"] + stats["fn"] == 1400 + 600 and stats["tp"] + stats["fp"] == 2000
+
+
+def test_weighted_stats_equal_those_of_single_receipts(spark):
+    rows = spark.range(3000).select(
+        F.lit("CHAIRS").alias("category"), F.when(F.col("id") % 3 == 0, "test").otherwise("train").alias("split"),
+        (F.col("id") * 7 % 5 < 2).cast("int").alias("label"), (F.col("id") * 13 % 7 / 7).alias("score"), F.lit(1).alias("weight"))
+    counted = rows.groupBy("category", "split", "label", "score").agg(F.count("*").alias("weight"))
+    (one,), (many,) = ev.category_stats(counted).collect(), ev.category_stats(rows).collect()
+    test = rows.where("split = 'test'")
+    assert one == many and one["auc"] == pytest.approx(ev.roc_auc(test, "score", "label").first()[0])
+    assert one[2:6] == tuple(ev.confusion_matrix(test, "score", "label").first())
 
 
 def test_category_metrics_laws(spark, sf001, root):
