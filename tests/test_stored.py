@@ -9,8 +9,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from basketry.functions.ranking import prefix_sums
+from basketry.operators import lines
 from basketry.plans import jobs, layers, model_jobs
 from basketry.sources.stored import read_stored
+from basketry.sources.tables import load_tables
 from basketry.streaming import conversion, merge, receipts
 
 
@@ -39,9 +41,9 @@ def test_only_a_missing_or_empty_folder_counts_as_nothing_stored(spark, tmp_path
 
 def test_tables_are_empty_as_long_as_no_receipt_has_an_anchor(spark, tmp_path):
     root = str(tmp_path)
-    lines = spark.createDataFrame([], "receipt_id long, store_id int, ts timestamp_ntz, loyalty_id long, product_id long, qty int")
+    none = spark.createDataFrame([], "receipt_id long, store_id int, ts timestamp_ntz, loyalty_id long, product_id long, qty int")
     products = spark.createDataFrame([], "product_id long, family string, size_class string, sku string, price double, margin double")
-    merge.merge_batch(spark, lines, products, root, 0)
+    merge.merge_batch(spark, none, products, root, 0)
     assert merge.baskets_table(spark, root).count() == 0
     assert receipts.current_baskets(spark, root).count() == 0
     assert receipts.current_attach_metrics(spark, root).count() == 0
@@ -65,3 +67,18 @@ def test_conversion_view_equals_the_report(spark, odd, tmp_path):
     want = jobs.restaurant_conversion(spark, odd).select(columns).collect()
     rounded = lambda rows: sorted((str(r[0]), *r[1:3], round(r[3], 4), round(r[4], 9)) for r in rows)
     assert rounded(got) == rounded(want)
+
+
+def test_a_merge_reads_only_the_buckets_of_its_receipts(spark, sf0001, tmp_path):
+    root, t = str(tmp_path), load_tables(spark, sf0001)
+    merge.merge_batch(spark, t.lines, t.products, root, 0)
+    some = t.lines.where(F.col("receipt_id") == t.lines.first().receipt_id)
+    received = merge.received_lines(spark, root, some.select("receipt_id").distinct())
+    assert sorted(map(str, received.select(some.columns).collect())) == sorted(map(str, some.collect()))
+    assert "PartitionFilters: [isnotnull(bucket" in received._jdf.queryExecution().toString()
+    merge.merge_batch(spark, some, t.products, root, 1)
+    merge.merge_batch(spark, some, t.products, root, 1)  # repeated after a failure
+    assert received.count() * 2 == merge.received_lines(spark, root, some.select("receipt_id").distinct()).count()
+    both = t.lines.unionByName(some)
+    want = lines.anchor_baskets(lines.enriched_lines(both, t.products))
+    assert merge.baskets_table(spark, root).exceptAll(want).isEmpty() and want.exceptAll(merge.baskets_table(spark, root)).isEmpty()
