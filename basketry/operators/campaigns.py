@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from basketry import config
 from basketry.functions.exact import ratio
 from basketry.functions.sizing import one_row
-from basketry.operators.lines import addon_slot, addon_span, first_anchor, is_addon, is_anchor, within_window
+from basketry.operators.lines import addon_slot, addon_span, first_anchor, is_anchor, within_window
 
 LAST_DAY = "9999-12-31"
 
