@@ -16,8 +16,11 @@ benchmark's words. This loses nothing.
 The benchmark is read in blocks of bounded size, and documents are scanned where
 they lie: nothing is shuffled.
 
+In scripts written without spaces every character is a word of its own.
+
 Defined cases: null and empty texts match nothing; items with fewer than
-``MIN_WORDS`` words are too common to prove a leak and are skipped; rows that
+``MIN_WORDS`` words, two characters of such scripts counting as one, are too
+common to prove a leak and are skipped; rows that
 repeat give a row each; an item that occurs several times in a document is
 reported once, with its best match; other columns are ignored or kept as they are.
 """
@@ -38,6 +41,10 @@ from pyspark.sql import functions as F
 from basketry.llm.common import slices
 
 WORD = re.compile(r"\w+")
+# Thai, Lao, Burmese, Khmer, Japanese kana and Chinese characters.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+UNSPACED_CHARACTER = re.compile(f"[{UNSPACED}]")
+WORD_OR_CHARACTER = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
 MIN_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.99
@@ -47,9 +54,20 @@ SAMPLE = 3
 WALKS = 8
 # Items per pass over the documents: bounds what every task holds.
 BLOCK_ITEMS = 20_000
+# Words of all windows that are compared at once, whatever their length.
+WINDOW_WORDS = 1_000_000
 _PAIR_BITS = 22
 
 
+def words_of(text: str) -> list[str]:
+    """Lower-case words of a text, in scripts without spaces its characters."""
+    return (WORD_OR_CHARACTER if UNSPACED_CHARACTER.search(text) else WORD).findall(text.lower())
+
+
+def _proves_a_leak(words: list[str]) -> bool:
+    return sum(0.5 if UNSPACED_CHARACTER.match(w) else 1 for w in words) >= MIN_WORDS
+
+
 def edits_allowed(words: np.ndarray | int) -> np.ndarray | int:
     return np.floor((1 - SIMILARITY) * words + 1e-9).astype(np.int64) if isinstance(words, np.ndarray) else int((1 - SIMILARITY) * words + 1e-9)
 
@@ -104,9 +122,9 @@ class SizeClass:
         """Start, item and edits of every matching window in ``words``."""
         last = len(words) - self.window
         held = pairs_before[self.window - 1:self.window - 1 + last] - pairs_before[:last]
-        starts = np.flatnonzero(held >= self.pairs_needed)
-        found = []
-        for part in np.array_split(starts, max(1, len(starts) // 20_000)):
+        starts = np.flatnonzero((held >= self.pairs_needed) & (words[:last] >= 0))  # not between two texts
+        found, at_once = [], max(1, WINDOW_WORDS // self.window)
+        for part in np.array_split(starts, ceil(len(starts) / at_once) or 1):
             if not len(part):
                 continue
             windows = words[part[:, None] + np.arange(self.window)]
@@ -118,7 +136,7 @@ class SizeClass:
                     low = low + 1
             if not candidates:
                 continue
-            for pairs in np.array_split(both := np.unique(np.concatenate(candidates)), max(1, len(both) // 20_000)):
+            for pairs in np.array_split(both := np.unique(np.concatenate(candidates)), ceil(len(both) / at_once) or 1):
                 row, item = np.divmod(pairs, len(self.items))
                 edits = edit_distance(windows[row], self.items[item, :int(self.lengths.max())], self.lengths[item])
                 good = edits <= edits_allowed(self.lengths[item])
@@ -130,8 +148,8 @@ class Benchmark:
     """A block of benchmark items, ready to be looked for."""
 
     def __init__(self, items: list[tuple[object, str]], seed: int = 7):
-        split = [(name, WORD.findall((text or "").lower())) for name, text in items]
-        split = sorted(((n, w) for n, w in split if len(w) >= MIN_WORDS), key=lambda x: len(x[1]))
+        split = [(name, words_of(text or "")) for name, text in items]
+        split = sorted(((n, w) for n, w in split if _proves_a_leak(w)), key=lambda x: len(x[1]))
         self.vocabulary: dict[str, int] = {}
         rng, classes = np.random.default_rng(seed), defaultdict(list)
         self.pairs = np.zeros(1 << _PAIR_BITS, bool)
@@ -153,7 +171,7 @@ class Benchmark:
         # Texts lie a window apart, so that no match crosses from one to the next.
         parts, starts, at, gap = [], [], 0, np.full(self.gap, -1, np.int64)
         for text in texts:
-            found = WORD.findall(text.lower())
+            found = words_of(text)
             parts += [np.fromiter(map(self.vocabulary.get, found, repeat(0)), np.int64, len(found)), gap]
             starts.append(at)
             at += len(found) + len(gap)

@@ -24,14 +24,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.common import slices, text_bytes
 
 UNKNOWN = "und"
 ORDER = 3
-# The trees keep this many of the most frequent four-byte strings, over all languages.
+# Room for this many four-byte strings. Every language puts in its most frequent ones in turn, so that none is crowded out.
 MAX_STRINGS = 400_000
 SLICE = 1_000_000
 
@@ -153,7 +153,9 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
                 yield pa.RecordBatch.from_pydict({"lang": pa.array([name] * len(found), pa.string()), "code": found.astype(np.int64), "n": n})
 
     counts = rows.mapInArrow(count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
-    kept = counts.orderBy(F.desc("n"), "code", "lang").limit(MAX_STRINGS).toArrow()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "code"))
+    ranked = counts.withColumn("place", place).where(F.col("place") <= MAX_STRINGS)
+    kept = ranked.orderBy("place", "lang").limit(MAX_STRINGS).toArrow()
     languages = sorted(set(kept.column("lang").to_pylist()))
     number = {x: k for k, x in enumerate(languages)}
     return ContextTrees.learn(languages, np.array([number[x] for x in kept.column("lang").to_pylist()], np.int64),

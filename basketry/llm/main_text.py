@@ -6,7 +6,9 @@ The block with the largest sum is the core of the article, and the thinnest node
 the way from the body to it sets the threshold. Going down from the top, every block
 that reaches the threshold adds its own text and the block with the largest sum in it;
 headings beside them stay too. Where a page marks articles (``article`` or ``main``),
-each is searched by itself, and those that mostly hold links are teasers and left out.
+each is searched by itself, and those that mostly hold links are teasers and left out;
+inside them only blocks that mostly hold links have to reach the threshold, so that short
+answers and small tables stay.
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
 reader comments never belong to the text, by element and by class name; they count
 for the density of what surrounds them. A form, or an element with such a class name,
@@ -24,6 +26,7 @@ each; an empty table gives an empty result; other columns are ignored.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 from math import e, log
@@ -36,18 +39,19 @@ from basketry.llm.common import slices
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|title|iframe|svg|select)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
+    r"|<(script|style|noscript|template|textarea|title|iframe|svg|select)\b(?:\"[^\"]*\"|'[^']*'|[^>])*+(?:>.*?(?:</\1\s*>|\Z)|\Z)"
+    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 BLOCKS = set("address article aside blockquote body caption dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
-             "header hr html li main nav ol p pre section summary table tbody tfoot thead tr ul".split())
+             "header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 # A new block ends an open element of these, unless a container lies between.
 CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
              "option": {"option"}}
 HEADINGS = set("h1 h2 h3 h4 h5 h6 header caption figcaption".split())
-CONTAINERS = BLOCKS - {"p", "li", "dd", "dt", "tr"}
+CONTAINERS = BLOCKS - set(CLOSED_BY)
+CLOSES = {tag: [above for above, by in CLOSED_BY.items() if tag in by] for tag in set().union(*CLOSED_BY.values())}
 
 ASIDE_ELEMENTS = set("head nav footer aside form button dialog menu".split())
 ASIDE_NAMES = set("ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion cookie cookies consent gdpr notice alert "
@@ -92,6 +96,8 @@ class Page:
         self.parent, self.tag, self.kind, self.article = [0], ["html"], [TEXT], [False]
         self.texts: list[tuple[int, str]] = []
         self.stack = [0]
+        self.places: dict[str, list[int]] = defaultdict(list)  # of the open elements on the stack, by name
+        self.containers = [0]
         at = 0
         for m in MARKUP.finditer(html):
             if m.start() > at:
@@ -107,13 +113,9 @@ class Page:
         self.texts.append((self.stack[-1], unescape(text)))
 
     def _open(self, tag: str, attributes: str) -> None:
-        for depth in range(len(self.stack) - 1, 0, -1):
-            above = self.tag[self.stack[depth]]
-            if tag in CLOSED_BY.get(above, ()):
-                del self.stack[depth:]
-                break
-            if above in CONTAINERS:
-                break
+        ended = max((self.places[above][-1] for above in CLOSES.get(tag, ()) if self.places[above]), default=0)
+        if ended > self.containers[-1]:
+            self._cut(ended)
         up = self.stack[-1]
         inside = self.article[up]
         self.parent.append(up)
@@ -121,6 +123,9 @@ class Page:
         self.kind.append(_kind(tag, attributes, inside))
         self.article.append(inside or tag in ("article", "main"))
         if tag not in VOID and not attributes.endswith("/"):
+            self.places[tag].append(len(self.stack))
+            if tag in CONTAINERS:
+                self.containers.append(len(self.stack))
             self.stack.append(len(self.tag) - 1)
         elif tag == "br":
             self.texts.append((up, " "))
@@ -128,10 +133,16 @@ class Page:
             self.texts.append((len(self.tag) - 1, ""))
 
     def _close(self, tag: str) -> None:
-        for depth in range(len(self.stack) - 1, 0, -1):
-            if self.tag[self.stack[depth]] == tag:
-                del self.stack[depth:]
-                return
+        if self.places[tag]:
+            self._cut(self.places[tag][-1])
+
+    def _cut(self, depth: int) -> None:
+        """Ends the open elements from ``depth`` on."""
+        for k in self.stack[depth:]:
+            self.places[self.tag[k]].pop()
+        while self.containers[-1] >= depth:
+            self.containers.pop()
+        del self.stack[depth:]
 
     def _left_out(self) -> list[bool]:
         """For every node whether it lies in an aside; one that wraps an article or most of the unlinked text is none."""
@@ -207,7 +218,8 @@ class Page:
                 continue
             if k in threshold:
                 least[k] = threshold[k]
-            elif k and least[up] is not None and (whole[up] or self.tag[k] not in BLOCKS or self.tag[k] in HEADINGS or density[k] >= least[up]):
+            elif k and least[up] is not None and (whole[up] or self.tag[k] not in BLOCKS or self.tag[k] in HEADINGS or density[k] >= least[up]
+                                                  or self.article[up] and not linked[k]):
                 least[k] = least[up]
             if least[k] is not None:
                 cores.add(core[k])

@@ -52,6 +52,19 @@ def test_recall_and_precision_against_all_windows():
     assert len(found) >= 0.95 * sum(within)
 
 
+def test_scripts_without_spaces_and_long_items():
+    sentence, long = "今日はとても良い天気なので公園まで散歩に行きました", " ".join(f"w{k * k % 997}" for k in range(2_000))
+    block = Benchmark([("a", sentence), ("b", "良い天気"), ("c", long)])
+    texts = [f"昨日。{sentence.replace('公園', '海岸')}。そして帰りました", "良い天気ですね", f"x {edited(long, 5)} y", prose(500)]
+    assert {(doc, block.classes[c].names[i]) for doc, c, i in block.find(texts)} == {(0, "a"), (2, "c")}
+
+
+def test_a_clean_text_before_one_that_begins_with_an_item():
+    block = Benchmark(ITEMS)
+    texts = [t for _, item in ITEMS for t in ("nothing to see", item)]
+    assert {doc for doc, _, _ in block.find(texts)} == set(range(1, len(texts), 2))
+
+
 def test_odd_rows(spark):
     benchmark = spark.createDataFrame([*ITEMS, ITEMS[0], (98, None), (99, "too short")], "item_id long, text string")
     rows = [(1, None, 1), (2, "", 1), (3, ITEMS[3][1].upper().replace(" ", ",\n"), 1), (3, ITEMS[3][1], 2), (4, "too short", 1),

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.llm import queries
+from basketry.llm import language_id, queries
 from basketry.llm.common import text_bytes
 from basketry.llm.language_id import FOLDED, label_languages, learn_languages, predict_language
 
@@ -74,6 +74,15 @@ def test_held_out_accuracy(spark):
     assert np.mean([r.lang_pred == truth[r.doc_id] for r in rows]) > 0.95
 
 
+def test_a_large_language_leaves_room_for_a_small_one(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_STRINGS", 60)
+    rows = [("the cat sat on the mat and the dog ran over the hill", "en")] * 50 + [("der hund und die katze", "de")]
+    trees = learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert trees.languages == ["de", "en"]
+    docs = spark.createDataFrame([("die katze",), ("the mat",)], "text string")
+    assert {r.text: r.lang_pred for r in predict_language(docs, trees, "text", F.col("text")).collect()} == {"die katze": "de", "the mat": "en"}
+
+
 def test_missing_labels_are_filled_and_unlabelled_corpora_stay(spark):
     rows = [(1, "the sea and the hat", None), (2, "le chat et la mer", "xx"), (3, "12 !?", "en"), (4, None, "en"), (5, "", None), (6, "la mer", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from basketry.llm.main_text import extract_main_text, main_text
@@ -34,6 +36,19 @@ def test_several_articles_and_thin_parts_of_one():
     assert main_text(page) == f"T\n{STORY}\n{STORY}\nYes.\n{STORY}"
 
 
+def test_short_blocks_and_tables_of_an_article_stay():
+    rows = "<table><tr><td>Height<td>9 cm<tr><td>Width<td>4 cm</table>"
+    assert main_text(f"<article><div><p>{STORY * 3}</p><p>{STORY * 3}</p></div><div>Yes.</div>{rows}<div>{MENU}</div></article>") == (
+        f"{STORY * 3}\n{STORY * 3}\nYes.\nHeight\n9 cm\nWidth\n4 cm")
+
+
+@pytest.mark.parametrize("html", ["<b>" * 100_000 + "</i>" * 100_000, "<b>" * 100_000 + "<li></li>" * 100_000, "<a " * 100_000 + '"', "<a '" * 100_000 + '"'])
+def test_broken_pages_take_time_in_proportion_to_their_size(html):
+    start = time.process_time()
+    assert main_text(html) == ""
+    assert time.process_time() - start < 10
+
+
 @pytest.mark.parametrize("wrapper", ["div class='content no-sidebar'", "div class='page has-banner'", "div class='sidebar'", "div id=widget", "form"])
 @pytest.mark.parametrize("inner", ["article", "div"])
 def test_wrappers_named_like_asides_keep_the_article(wrapper, inner):
