@@ -36,6 +36,12 @@ TOP_IMPULSE_K = 20
 TOP_TOGETHER_K = 10
 OFFERS_K = 3
 RECOMMENDATIONS_K = 3
+# Two scans of a card in different stores this close show that it is shared.
+SHARED_CARD_MINUTES = 60
+# Time that an anchor customer has to come back for add-ons.
+RETURN_DAYS = 30
+# The first days of the data, which later weeks of model features are compared with.
+DRIFT_REFERENCE_DAYS = 28
 
 # Model settings.
 SPLIT_SEED = 42

@@ -12,9 +12,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketry.models import drift
 from basketry.models import features as feat
 from basketry.models import reports as mreports
-from basketry.operators import campaigns, gold, lines, quality, together
+from basketry.operators import campaigns, cards, gold, lines, quality, together
 from basketry.plans import crosssell, impulse, restaurant, revenue
 from basketry.sources.tables import Tables, load_tables
 
@@ -218,6 +219,18 @@ def restaurant_menu_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return restaurant.restaurant_menu_mix(b.el.where(lines.is_anchor()), b.t.restaurant)
 
 
+def shared_card_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards scanned in different stores within an hour: many people share them, which distorts customer metrics."""
+    t = load_tables(spark, data_dir)
+    return cards.shared_card_report(t.lines, t.restaurant)
+
+
+def return_addon_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who come back for add-ons within 30 days of an anchor purchase, per anchor and add-on family."""
+    el = basket(spark, data_dir).el
+    return cards.return_addon_purchases(feat.anchor_context(el), el)
+
+
 # --- impulse reports ----------------------------------------------------------------
 
 def impulse_attach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,6 +373,12 @@ def propensity_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def visit_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each input of the visit model has moved per week from its first four weeks."""
+    context = feat.anchor_context(basket(spark, data_dir).el)
+    return drift.visit_feature_drift(propensity_dataset(spark, data_dir), context)
+
+
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per visit label of the training table."""
     return feat.class_balance(propensity_dataset(spark, data_dir))
