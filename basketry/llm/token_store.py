@@ -50,23 +50,29 @@ def compress(ids: np.ndarray, first_symbol: int, min_count: int = MIN_COUNT, max
         if len(seq) < 2:
             break
         # Pairs are counted in a hash table; of pairs that share a slot one is counted, the others wait for the next round.
+        # Most slots hold too few pairs in all, so only the pairs of the others are told apart.
         pairs = (seq[:-1] << 32) | seq[1:]
         bits = min(20, len(pairs).bit_length() + 1)
-        slot = ((pairs.astype(np.uint64) * MULTIPLIERS[turn % len(MULTIPLIERS)]) >> np.uint64(64 - bits)).astype(np.int64)
+        slot = ((pairs.view(np.uint64) * MULTIPLIERS[turn % len(MULTIPLIERS)]) >> np.uint64(64 - bits)).view(np.int64)
+        hits = np.flatnonzero((np.bincount(slot, minlength=1 << bits) >= min_count)[slot])
+        slot, pairs = slot[hits], pairs[hits]
         table = np.zeros(1 << bits, np.int64)
         table[slot] = pairs
         own = table[slot] == pairs
-        frequent = np.bincount(slot[own], minlength=1 << bits) >= min_count
-        hits = np.flatnonzero(own & frequent[slot])
+        hits, slot = hits[own], slot[own]
+        frequent = np.bincount(slot, minlength=1 << bits) >= min_count
+        often = frequent[slot]
+        hits, slot = hits[often], slot[often]
         if not len(hits):
             break
         # Where pairs overlap, every other one from the left is replaced.
         fresh = np.flatnonzero(np.diff(hits, prepend=-2) != 1)
         run = np.repeat(fresh, np.diff(fresh, append=len(hits)))
-        hits = hits[(np.arange(len(hits)) - run) % 2 == 0]
+        first = (np.arange(len(hits)) - run) & 1 == 0
+        hits, slot = hits[first], slot[first]
         keep = np.ones(len(seq), bool)
         keep[hits + 1] = False
-        seq[hits] = top - 1 + np.cumsum(frequent)[slot[hits]]
+        seq[hits] = top - 1 + np.cumsum(frequent)[slot]
         seq = seq[keep]
         kinds = table[frequent]
         pair = np.stack([kinds >> 32, kinds & 0xFFFFFFFF], axis=1)
