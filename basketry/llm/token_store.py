@@ -3,7 +3,7 @@
 Documents are written in ascending id order as blocks of whole documents. A
 block's ids are compressed by a Re-Pair grammar: the most frequent pairs of
 neighbouring ids are replaced by new symbols, again and again, until no pair is
-frequent. The block stores the pairs (the rules), the shortened sequence, and
+frequent or a round hardly shortens the block. The block stores the pairs (the rules), the shortened sequence, and
 the number of ids each symbol expands to, so that any range of ids can be
 decoded without expanding the rest.
 
