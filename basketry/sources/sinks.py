@@ -45,10 +45,15 @@ def save_table(df: DataFrame, root: str, layer: str, name: str, partition_by: li
     path = f"{table_location(root, layer, name)}/{time.time_ns():020d}"
     writer = df.write.partitionBy(*partition_by) if partition_by else df.write
     writer.parquet(path)
-    publish_view(df.sparkSession, layer, name, f"SELECT * FROM parquet.`{path}`")
+    publish_version(df.sparkSession, layer, name, path)
     return path
 
 
+def publish_version(spark: SparkSession, layer: str, name: str, path: str) -> None:
+    """Let the catalog name ``layer.name`` stand for the version in the folder ``path``."""
+    publish_view(spark, layer, name, f"SELECT * FROM parquet.`{path}`")
+
+
 def newest_version(spark: SparkSession, root: str, layer: str, name: str) -> str | None:
     """Folder of the newest version that was written to its end; None if there is none."""
     done = spark._jvm.org.apache.hadoop.fs.Path(f"{table_location(root, layer, name)}/*/_SUCCESS")

@@ -70,3 +70,12 @@ def test_gold_views_follow_new_versions(spark, sf0001, odd, tmp_path):
     first = spark.table("gold.addon_baseline").count()
     layers.gold_views_publish(spark, sf0001, root)
     assert first != spark.table("gold.addon_baseline").count()
+
+
+def test_gold_views_are_published_from_a_lake_that_the_catalog_does_not_know(spark, sf0001, tmp_path):
+    root = str(tmp_path)
+    first = layers.gold_views_publish(spark, sf0001, root).collect()
+    for layer in sinks.LAYERS:  # as in a new session without a shared catalog
+        spark.sql(f"DROP DATABASE {layer} CASCADE")
+    assert sorted(layers.gold_views_publish(spark, sf0001, root).collect()) == sorted(first)
+    assert spark.table(f"bronze.{layers.MANIFEST}").count() == len(layers.INPUTS)
