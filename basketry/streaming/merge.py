@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from basketry.functions.ranking import materialize
 from basketry.operators.lines import anchor_baskets, enriched_lines
 from basketry.sources.stored import read_stored, stored_or_empty
-from basketry.streaming.receipts import BASKETS_SCHEMA, _write_batch
+from basketry.streaming.receipts import BASKETS_SCHEMA, _write_batch, date_filter
 
 # Buckets of the received lines; a store keeps the number it began with.
 BUCKETS = 64
@@ -37,12 +37,6 @@ def paths(root: str, name: str = "baskets") -> dict[str, str]:
     return {"lines": base + name + "_lines", "table": base + name}
 
 
-def _date_filter(dates: list) -> F.Column:
-    known = [d for d in dates if d is not None]
-    cond = F.col("date").isin(*known) if known else F.lit(False)
-    return cond | F.col("date").isNull() if None in dates else cond
-
-
 def bucket_of(receipt: F.Column) -> F.Column:
     return F.pmod(F.xxhash64(receipt), F.lit(BUCKETS)).cast("int")
 
@@ -73,7 +67,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, products: DataFrame, root
     old = read_stored(spark, p["table"])
     rows = fresh
     if old is not None:
-        kept = old.where(_date_filter(dates)).select(*BASKET_COLUMNS).join(touched, "receipt_id", "left_anti")
+        kept = old.where(date_filter(dates)).select(*BASKET_COLUMNS).join(touched, "receipt_id", "left_anti")
         rows = materialize(kept.unionByName(fresh))
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(p["table"])
 
