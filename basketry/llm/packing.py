@@ -11,6 +11,9 @@ The small gaps that remain are then filled by cutting up the last window or
 two; what is left of those is cut at powers of two, lengths that need no
 padding.
 
+Documents can be packed by a column such as their language. Then no sequence mixes
+its values, and a null is a value of its own.
+
 Defined cases: a null or empty text is the end id alone; rows that repeat an id
 are packed as documents of their own; an empty table gives an empty result;
 other columns are ignored.
@@ -93,8 +96,11 @@ def pack(lengths: np.ndarray, capacity: int) -> list[list[tuple[int, int, int]]]
 
 
 def pack_documents(docs: DataFrame, end_id: int, capacity: int = 4096, id_col: str = "doc_id", text_col: str = "text",
-                   tokenizer_file: str | None = None, block_bytes: int = 1_000_000) -> DataFrame:
-    """One row per piece: its document and place there, its sequence and offset there, and a checksum of its ids."""
+                   tokenizer_file: str | None = None, block_bytes: int = 1_000_000, by: str | None = None) -> DataFrame:
+    """One row per piece: its document and place there, its sequence and offset there, and a checksum of its ids.
+
+    With ``by``, a sequence holds only documents that are equal in this column, which the pieces keep.
+    """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_file)
@@ -103,16 +109,27 @@ def pack_documents(docs: DataFrame, end_id: int, capacity: int = 4096, id_col: s
             ids, counts = with_end(*encoder.encode(part.column("text")), end_id)
             ids, first = ids.astype("<u4"), np.cumsum(counts) - counts
             rows = []
-            for content in pack(counts, capacity):
-                offset = 0
-                for d, s, n in content:
-                    rows.append((d, s, n, zlib.crc32(ids[first[d] + s:first[d] + s + n]), sequence, offset))
-                    offset += n
-                sequence += 1
+            for members in alike(part):
+                for content in pack(counts[members], capacity):
+                    offset = 0
+                    for m, s, n in content:
+                        d = members[m]
+                        rows.append((d, s, n, zlib.crc32(ids[first[d] + s:first[d] + s + n]), sequence, offset))
+                        offset += n
+                    sequence += 1
             d, s, n, crc, seq, offset = np.array(rows, np.int64).T
             yield pa.RecordBatch.from_pydict({
                 "doc_id": part.column("id").take(pa.array(d)), "start": s, "length": n, "ids_crc32": crc,
-                "doc_tokens": counts[d], "sequence_id": seq, "offset": offset})
-
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return rows.mapInArrow(pieces, PIECES)
+                "doc_tokens": counts[d], "sequence_id": seq, "offset": offset,
+                **({by: part.column("by").take(pa.array(d))} if by else {})})
+
+    def alike(part: pa.RecordBatch) -> list[np.ndarray]:
+        """Row numbers of the documents that may share sequences."""
+        if not by:
+            return [np.arange(part.num_rows)]
+        value = part.column("by").dictionary_encode(null_encoding="encode").indices.to_numpy()
+        return [np.flatnonzero(value == k) for k in np.unique(value)]
+
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+                       *([F.col(by).alias("by")] if by else []))
+    return rows.mapInArrow(pieces, PIECES + (f", `{by}` {rows.schema['by'].dataType.simpleString()}" if by else ""))
