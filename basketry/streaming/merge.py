@@ -68,8 +68,9 @@ def merge_batch(spark: SparkSession, batch: DataFrame, products: DataFrame, root
     rows = fresh
     if old is not None:
         kept = old.where(date_filter(dates)).select(*BASKET_COLUMNS).join(touched, "receipt_id", "left_anti")
-        rows = materialize(kept.unionByName(fresh))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(p["table"])
+        rows = kept.unionByName(fresh)
+    # Rows of a date meet before the write: otherwise each task would add a file to every date.
+    rows.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(p["table"])
 
 
 def baskets_table(spark: SparkSession, root: str, name: str = "baskets") -> DataFrame:

@@ -82,3 +82,11 @@ def test_a_merge_reads_only_the_buckets_of_its_receipts(spark, sf0001, tmp_path)
     both = t.lines.unionByName(some)
     want = lines.anchor_baskets(lines.enriched_lines(both, t.products))
     assert merge.baskets_table(spark, root).exceptAll(want).isEmpty() and want.exceptAll(merge.baskets_table(spark, root)).isEmpty()
+
+
+def test_a_merge_writes_few_files_however_many_tasks_computed_the_rows(spark, sf0001, tmp_path):
+    root, t = str(tmp_path), load_tables(spark, sf0001)
+    for i in range(2):
+        merge.merge_batch(spark, t.lines.where(F.col("receipt_id") % 2 == i), t.products, root, i)
+    table = merge.baskets_table(spark, root)
+    assert len(table.inputFiles()) == table.select("date").distinct().count()
