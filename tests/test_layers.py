@@ -7,6 +7,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from basketry.models.evaluation import category_performance
 from basketry.plans import layers
 from basketry.sources import sinks
 from tests.compare import assert_same, duck
@@ -79,3 +80,21 @@ def test_gold_views_are_published_from_a_lake_that_the_catalog_does_not_know(spa
         spark.sql(f"DROP DATABASE {layer} CASCADE")
     assert sorted(layers.gold_views_publish(spark, sf0001, root).collect()) == sorted(first)
     assert spark.table(f"bronze.{layers.MANIFEST}").count() == len(layers.INPUTS)
+
+
+def test_an_export_computes_the_scores_once_for_all_reports(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(layers, "EXPORTED", ("score_histogram", "calibration"))
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(i):
+        computed.add(1)
+        return i / 40
+
+    receipts = spark.range(40).select(
+        F.col("id").alias("receipt_id"), F.udf(counted, "double")("id").alias("propensity_score"),
+        (F.col("id") % 2).cast("int").alias("visited_restaurant"), F.lit(1.0).alias("basket_value"), F.lit(1).alias("item_count"))
+    labels = spark.range(40).select(
+        F.lit("CHAIRS").alias("category"), F.lit("test").alias("split"), (F.col("id") % 2).cast("int").alias("label"),
+        (F.col("id") / 40).alias("score"), F.lit(1).alias("weight"))
+    written = layers.report_export(spark, sf0001, receipts, category_performance(labels), str(tmp_path))
+    assert written.count() == 2 and computed.value == 40
