@@ -87,3 +87,12 @@ def test_category_metrics_laws(spark, sf001, root):
 def test_category_models_accept_null_and_odd_families(spark, odd, root):
     perf = model_jobs.addon_propensity_training(spark, odd, root, kind="logistic").collect()
     assert {r["category"] for r in perf} == {"CHAIRS", "LAMPS", "TEXTILES", "KITCHENWARE", "DECOR", "STORAGE"}
+
+
+def inputs_of(df):
+    return df._jdf.queryExecution().optimizedPlan().collectLeaves().toString()
+
+
+def test_the_training_table_is_computed_once(spark, sf0001, tmp_path):
+    _, rows = model_jobs.train_visit_model(spark, sf0001, str(tmp_path))
+    assert "parquet" not in inputs_of(rows) and rows.where("split = 'test'").count() > 0
