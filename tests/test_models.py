@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry.models import evaluation as ev
+from basketry.models import features as feat
 from basketry.models import training as tr
 from basketry.plans import model_jobs
 
@@ -96,3 +97,10 @@ def inputs_of(df):
 def test_the_training_table_is_computed_once(spark, sf0001, tmp_path):
     _, rows = model_jobs.train_visit_model(spark, sf0001, str(tmp_path))
     assert "parquet" not in inputs_of(rows) and rows.where("split = 'test'").count() > 0
+
+
+def test_models_and_recommendations_share_the_flags(spark, sf0001, tmp_path, monkeypatch):
+    read, recommend = [], feat.addon_recommendations
+    monkeypatch.setattr(feat, "addon_recommendations", lambda flags: read.append(inputs_of(flags)) or recommend(flags))
+    model_jobs.addon_propensity_training(spark, sf0001, str(tmp_path), kind="family_rate")
+    assert len(read) == 1 and "parquet" not in read[0]
