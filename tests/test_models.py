@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from basketry import config
 from basketry.models import evaluation as ev
 from basketry.models import features as feat
 from basketry.models import training as tr
@@ -104,3 +105,17 @@ def test_models_and_recommendations_share_the_flags(spark, sf0001, tmp_path, mon
     monkeypatch.setattr(feat, "addon_recommendations", lambda flags: read.append(inputs_of(flags)) or recommend(flags))
     model_jobs.addon_propensity_training(spark, sf0001, str(tmp_path), kind="family_rate")
     assert len(read) == 1 and "parquet" not in read[0]
+
+
+def test_scoring_reads_the_rows_of_a_training_that_it_had_to_start(spark, tmp_path, monkeypatch):
+    made = []
+
+    def dataset(spark, data_dir):
+        made.append(data_dir)
+        columns = [*config.VISIT_FEATURES, tr.VISIT_LABEL]
+        return spark.range(200).toDF("receipt_id").withColumns({c: F.col("receipt_id") * (i + 3) % (i + 2) % 2 for i, c in enumerate(columns)})
+
+    monkeypatch.setattr(model_jobs.jobs, "propensity_dataset", dataset)
+    scores = [sorted(model_jobs.score_with_saved_model(spark, "unused", str(tmp_path)).collect()) for _ in range(2)]
+    assert len(made) == 2  # once for the training, once for the saved model
+    assert scores[0] == scores[1] and [r.receipt_id for r in scores[0]] == list(range(200))
