@@ -47,6 +47,16 @@ def test_feature_importance_laws(spark, sf001, root):
     assert values == sorted(values, reverse=True)
 
 
+def test_visit_forest_keeps_each_rows_node_and_grows_the_same_trees(spark):
+    rows = tr.fill_features(spark.range(2000).select(
+        (F.col("id") % 37).alias("a"), (F.col("id") % 11).alias("b"), (F.col("id") % 37 + F.col("id") % 5 > 20).cast("int").alias("label")), ("a", "b"))
+    kept, walked = (tr.visit_pipeline(("a", "b"), "label", trees=5, depth=5) for _ in range(2))
+    assert kept.getStages()[-1].getCacheNodeIds()
+    walked.getStages()[-1].setCacheNodeIds(False)
+    trees, others = (p.fit(rows).stages[-1].toDebugString.split("\n", 1)[1] for p in (kept, walked))
+    assert trees == others
+
+
 def test_forest_learns_planted_family_signal(spark):
     """Family 0 has label rate 70%, the others 10%: a forest on the family alone separates them."""
     rows = spark.range(8000).select(
